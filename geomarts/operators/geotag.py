@@ -1,10 +1,17 @@
 """Nearest-zone assignment (geotagging) of located rows.
 
-The zone dimension is small and fixed (tens of cities), so the default plan
-reads it once on the driver, after checking its size, and turns it into
-literal expressions: every row takes ``least`` over one ``struct(km, zone_id)``
-per zone. That is a plain projection inside whole-stage code generation; the
-events are neither joined nor shuffled.
+The zone dimension is small and fixed (tens of cities). After a bounded size
+check its rows are read once on the driver and shipped with the task code, so
+geotagging is a narrow, map-only step: events are neither joined nor
+shuffled, whatever their volume.
+
+Inside each task the nearest zones are found per Arrow batch with numpy
+(``method="vectorized"``, the default): zones are ranked by the dot product of
+unit vectors, which is monotone in distance, and the best few get the exact
+haversine distance and a final ``(km, zone_id)`` order. The same ranking is
+also available as pure Spark expressions (``method="expressions"``), which is
+exact too but, with tens of zones, produces generated code too large for the
+JIT to compile and runs about ten times slower.
 
 For a zone table above ``max_inline_zones`` rows the same answer comes from an
 exact multi-level grid search made of equi-joins (:func:`_nearest_zone_grid`).
@@ -14,10 +21,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector_km
+from geomarts.functions.geo import DEG_TO_RAD, EARTH_RADIUS_KM, haversine_km, unit_vector_km
 from geomarts.sources.layout import ensure_checkpoint_dir
 
 MAX_INLINE_ZONES = 512
@@ -28,30 +38,166 @@ ZONE_COLUMNS = ["zone_id", "city", "lat", "lng", "timezone"]
 def small_zone_rows(zones: DataFrame, limit: int = MAX_INLINE_ZONES):
     """The zone rows, or None when there are more than ``limit`` of them.
 
-    The count is bounded by ``limit + 1`` so the check never scans a large
-    table to the end.
+    At most ``limit + 1`` rows are ever fetched, so the check never pulls a
+    large table to the driver.
     """
-    n = zones.limit(limit + 1).count()
-    if n > limit:
+    rows = zones.select(*ZONE_COLUMNS).limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
-    return sorted(zones.select(*ZONE_COLUMNS).collect(), key=lambda r: r["zone_id"])
+    return sorted(rows, key=lambda r: r["zone_id"])
 
 
-def _candidates(rows, lat: Column, lon: Column) -> list[Column]:
-    return [
-        F.struct(
-            haversine_km(lat, lon, F.lit(float(r["lat"])), F.lit(float(r["lng"]))).alias("km"),
-            F.lit(int(r["zone_id"])).alias("zone_id"),
-        )
-        for r in rows
-    ]
+def _unit(lat_deg: float, lon_deg: float) -> tuple[float, float, float]:
+    a, b = lat_deg * DEG_TO_RAD, lon_deg * DEG_TO_RAD
+    return math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
 
 
-def _lookup(rows, key: Column, field: str) -> Column:
-    pairs = []
+def _lookup(rows, key: Column, field: str, typ: str = "string") -> Column:
+    """``CASE key WHEN id THEN value ...`` over the zone rows (compiled, no map object)."""
+    out = None
     for r in rows:
-        pairs += [F.lit(int(r["zone_id"])), F.lit(r[field]).cast("string")]
-    return F.element_at(F.create_map(*pairs), key)
+        hit = key == F.lit(int(r["zone_id"]))
+        val = F.lit(r[field]).cast(typ)
+        out = F.when(hit, val) if out is None else out.when(hit, val)
+    return out
+
+
+def _fold_min(cands: list[tuple[Column, Column]], skip: list[Column]) -> tuple[Column, Column]:
+    """Smallest (km, zone_id) among candidates whose id is not in ``skip``."""
+    best_km: Column | None = None
+    best_id: Column | None = None
+    for km, zid in cands:
+        ok = F.lit(True)
+        for s_id in skip:
+            ok = ok & (zid != s_id)
+        if best_km is None:
+            best_km, best_id = F.when(ok, km), F.when(ok, zid)
+            continue
+        better = ok & (best_km.isNull() | (km < best_km) | ((km == best_km) & (zid < best_id)))
+        best_km, best_id = F.when(better, km).otherwise(best_km), F.when(better, zid).otherwise(best_id)
+    return best_km, best_id
+
+
+def _ranked(points: DataFrame, rows, lat: str, lon: str, k: int) -> DataFrame:
+    """Add ``__gz_km{r}`` and ``__gz_id{r}`` for the ``k`` nearest zones, nearest first.
+
+    Zones are first ranked by the dot product of unit vectors (larger is
+    nearer), which costs three multiplications per zone and keeps the
+    projection small enough for compiled code. The best ``k + 1`` candidates
+    by that ranking then get the exact haversine distance and are ordered by
+    ``(km, zone_id)``, so near-ties follow the exact rule. Only scalar
+    expressions are used; no per-row structs, arrays or maps are built.
+    """
+    phi = F.col(lat) * F.lit(DEG_TO_RAD)
+    lam = F.col(lon) * F.lit(DEG_TO_RAD)
+    base = points.select(
+        "*",
+        (F.cos(phi) * F.cos(lam)).alias("__gz_ux"),
+        (F.cos(phi) * F.sin(lam)).alias("__gz_uy"),
+        F.sin(phi).alias("__gz_uz"),
+    )
+    ids = [int(r["zone_id"]) for r in rows]
+    dots = []
+    for i, r in enumerate(rows):
+        x, y, z = _unit(float(r["lat"]), float(r["lng"]))
+        dots.append((F.col("__gz_ux") * F.lit(x) + F.col("__gz_uy") * F.lit(y) + F.col("__gz_uz") * F.lit(z)).alias(f"__gz_d{i}"))
+    df = base.select("*", *dots)
+    picked: list[str] = []
+    for j in range(min(k + 1, len(rows))):
+        taken = [F.col(p) for p in picked]
+
+        def free(i: int) -> Column:
+            cond = F.lit(True)
+            for t in taken:
+                cond = cond & (t != F.lit(ids[i]))
+            return cond
+
+        best = F.greatest(*[F.when(free(i), F.col(f"__gz_d{i}")) for i in range(len(rows))]) if len(rows) > 1 else F.col("__gz_d0")
+        df = df.withColumn(f"__gz_bd{j}", best)
+        choice = None
+        for i in range(len(rows)):
+            hit = free(i) & (F.col(f"__gz_d{i}") == F.col(f"__gz_bd{j}"))
+            choice = F.when(hit, F.lit(ids[i])) if choice is None else choice.when(hit, F.lit(ids[i]))
+        df = df.withColumn(f"__gz_bz{j}", choice)
+        picked.append(f"__gz_bz{j}")
+    for j, p in enumerate(picked):
+        km = haversine_km(F.col(lat), F.col(lon), _lookup(rows, F.col(p), "lat", "double"), _lookup(rows, F.col(p), "lng", "double"))
+        df = df.withColumn(f"__gz_ck{j}", km)
+    cands = [(F.col(f"__gz_ck{j}"), F.col(p)) for j, p in enumerate(picked)]
+    chosen: list[Column] = []
+    for r in range(k):
+        km, zid = _fold_min(cands, chosen)
+        df = df.withColumn(f"__gz_km{r}", km).withColumn(f"__gz_id{r}", zid)
+        chosen.append(F.col(f"__gz_id{r}"))
+    helper = [c for c in df.columns if c.startswith("__gz_") and not (c.startswith("__gz_km") or c.startswith("__gz_id"))]
+    return df.drop(*helper)
+
+
+def _vectorized_kernel(rows, k: int):
+    """Pandas UDF returning the ``k`` nearest zones of each (lat, lon) in a batch.
+
+    Per batch: unit vectors of the points, a (points x zones) matrix of dot
+    products, the ``k + 1`` largest per row, exact haversine distances for
+    those, and the final order by ``(km, zone_id)``. NULL or NaN coordinates
+    give NULL results.
+    """
+    ids = np.array([int(r["zone_id"]) for r in rows], dtype=np.int64)
+    zlat = np.array([float(r["lat"]) for r in rows]) * DEG_TO_RAD
+    zlon = np.array([float(r["lng"]) for r in rows]) * DEG_TO_RAD
+    zvec = np.stack([np.cos(zlat) * np.cos(zlon), np.cos(zlat) * np.sin(zlon), np.sin(zlat)], axis=1)
+    n_cand = min(k + 1, len(rows))
+    fields = ", ".join(f"id{r}: int, km{r}: double" for r in range(k))
+
+    @F.pandas_udf(f"struct<{fields}>")
+    def kernel(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        la = lat.to_numpy(dtype="float64", na_value=np.nan) * DEG_TO_RAD
+        lo = lon.to_numpy(dtype="float64", na_value=np.nan) * DEG_TO_RAD
+        bad = np.isnan(la) | np.isnan(lo)
+        la, lo = np.where(bad, 0.0, la), np.where(bad, 0.0, lo)
+        pvec = np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
+        dots = pvec @ zvec.T
+        if n_cand < len(rows):
+            cand = np.argpartition(-dots, n_cand - 1, axis=1)[:, :n_cand]
+        else:
+            cand = np.broadcast_to(np.arange(len(rows)), (len(la), len(rows)))
+        s_dphi = np.sin((zlat[cand] - la[:, None]) / 2.0)
+        s_dlam = np.sin((zlon[cand] - lo[:, None]) / 2.0)
+        a = s_dphi * s_dphi + np.cos(la)[:, None] * np.cos(zlat[cand]) * s_dlam * s_dlam
+        km = 2.0 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+        cid = ids[cand]
+        order = np.lexsort((cid, km), axis=1)
+        out = {}
+        for r in range(k):
+            if r < n_cand:
+                pick = order[:, r]
+                rid = pd.array(np.take_along_axis(cid, pick[:, None], axis=1)[:, 0], dtype="Int32")
+                rkm = pd.array(np.take_along_axis(km, pick[:, None], axis=1)[:, 0], dtype="Float64")
+            else:
+                rid = pd.array([None] * len(la), dtype="Int32")
+                rkm = pd.array([None] * len(la), dtype="Float64")
+            rid[bad] = pd.NA
+            rkm[bad] = pd.NA
+            out[f"id{r}"], out[f"km{r}"] = rid, rkm
+        return pd.DataFrame(out)
+
+    return kernel
+
+
+def _ranked_vectorized(points: DataFrame, rows, lat: str, lon: str, k: int) -> DataFrame:
+    """:func:`_ranked` computed per Arrow batch by :func:`_vectorized_kernel`."""
+    kern = _vectorized_kernel(rows, k)
+    df = points.withColumn("__gz_near", kern(F.col(lat), F.col(lon)))
+    for r in range(k):
+        df = df.withColumn(f"__gz_km{r}", F.col(f"__gz_near.km{r}")).withColumn(f"__gz_id{r}", F.col(f"__gz_near.id{r}"))
+    return df.drop("__gz_near")
+
+
+def _rank(points: DataFrame, rows, lat: str, lon: str, k: int, method: str) -> DataFrame:
+    if method == "vectorized":
+        return _ranked_vectorized(points, rows, lat, lon, k)
+    if method == "expressions":
+        return _ranked(points, rows, lat, lon, k)
+    raise ValueError(f"method must be 'vectorized' or 'expressions', not {method!r}")
 
 
 def _empty(points: DataFrame, extra: dict[str, str]) -> DataFrame:
@@ -67,6 +213,7 @@ def nearest_zone(
     lat: str = "lat",
     lon: str = "lon",
     max_inline_zones: int = MAX_INLINE_ZONES,
+    method: str = "vectorized",
 ) -> DataFrame:
     """Add ``zone_id, city, city_timezone, distance_km`` of each row's nearest zone.
 
@@ -82,20 +229,20 @@ def nearest_zone(
         return _nearest_zone_grid(points, zones, lat, lon)
     if not rows:
         return _empty(points, extra)
-    cands = _candidates(rows, F.col(lat), F.col(lon))
-    best = F.least(*cands) if len(cands) > 1 else cands[0]
-    tagged = points.withColumn("_best", best)
-    zid = F.col("_best.zone_id")
-    return tagged.select(
+    ranked = _rank(points, rows, lat, lon, 1, method)
+    zid = F.col("__gz_id0")
+    return ranked.select(
         *[F.col(c) for c in points.columns],
         zid.cast("int").alias("zone_id"),
         _lookup(rows, zid, "city").alias("city"),
         _lookup(rows, zid, "timezone").alias("city_timezone"),
-        F.col("_best.km").alias("distance_km"),
+        F.col("__gz_km0").alias("distance_km"),
     )
 
 
-def nearest_two_zones(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+def nearest_two_zones(
+    points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon", method: str = "vectorized"
+) -> DataFrame:
     """Add the nearest and second-nearest zones and their distances.
 
     Columns added: ``zone_id, nearest_km, runner_up_zone_id, runner_up_km,
@@ -114,21 +261,16 @@ def nearest_two_zones(points: DataFrame, zones: DataFrame, lat: str = "lat", lon
     }
     if not rows:
         return _empty(points, extra)
-    cands = _candidates(rows, F.col(lat), F.col(lon))
-    best = F.least(*cands) if len(cands) > 1 else cands[0]
-    tagged = points.withColumn("_best", best)
-    if len(cands) > 1:
-        others = [F.when(c["zone_id"] != F.col("_best.zone_id"), c) for c in cands]
-        tagged = tagged.withColumn("_second", F.least(*others))
-    else:
-        tagged = tagged.withColumn("_second", F.lit(None).cast("struct<km:double,zone_id:int>"))
-    return tagged.select(
+    ranked = _rank(points, rows, lat, lon, 2, method)
+    if len(rows) == 1:
+        ranked = ranked.withColumn("__gz_km1", F.lit(None).cast("double")).withColumn("__gz_id1", F.lit(None).cast("int"))
+    return ranked.select(
         *[F.col(c) for c in points.columns],
-        F.col("_best.zone_id").cast("int").alias("zone_id"),
-        F.col("_best.km").alias("nearest_km"),
-        F.col("_second.zone_id").cast("int").alias("runner_up_zone_id"),
-        F.col("_second.km").alias("runner_up_km"),
-        (F.col("_second.km") - F.col("_best.km")).alias("margin_km"),
+        F.col("__gz_id0").cast("int").alias("zone_id"),
+        F.col("__gz_km0").alias("nearest_km"),
+        F.col("__gz_id1").cast("int").alias("runner_up_zone_id"),
+        F.col("__gz_km1").alias("runner_up_km"),
+        (F.col("__gz_km1") - F.col("__gz_km0")).alias("margin_km"),
     )
 
 

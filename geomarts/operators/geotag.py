@@ -363,5 +363,6 @@ def _nearest_zone_grid(points: DataFrame, zones: DataFrame, lat: str, lon: str,
         settled = done if settled is None else settled.unionByName(done)
         if last:
             break
-        pending = joined.where(~(F.col("_b").isNotNull() & ok)).select(*pending.columns)
+        # Cut lineage each level: the next level reads this set twice.
+        pending = joined.where(~(F.col("_b").isNotNull() & ok)).select(*pending.columns).checkpoint()
     return settled

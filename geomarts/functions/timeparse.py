@@ -29,10 +29,8 @@ def parse_utc_time(text) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     ok = t.rlike(TIME_TEXT_PATTERN)
-    local = F.concat(
-        F.regexp_extract(t, TIME_TEXT_PATTERN, 1), F.lit(" "), F.regexp_extract(t, TIME_TEXT_PATTERN, 2)
-    ).try_cast("timestamp_ntz")
     suffix = F.regexp_extract(t, TIME_TEXT_PATTERN, 3)
+    local = F.replace(F.substring(t, F.lit(1), F.length(t) - F.length(suffix)), F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz")
     offset_minutes = (
         F.substring(suffix, 2, 2).cast("int") * F.lit(60) + F.substring(suffix, 5, 2).cast("int")
     ) * F.when(F.substring(suffix, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))

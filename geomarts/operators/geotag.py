@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import DEG_TO_RAD, EARTH_RADIUS_KM, haversine_km, unit_vector_km
+from geomarts.operators.partitioning import spread
 from geomarts.sources.layout import ensure_checkpoint_dir
 
 MAX_INLINE_ZONES = 512
@@ -229,7 +230,7 @@ def nearest_zone(
         return _nearest_zone_grid(points, zones, lat, lon)
     if not rows:
         return _empty(points, extra)
-    ranked = _rank(points, rows, lat, lon, 1, method)
+    ranked = _rank(spread(points), rows, lat, lon, 1, method)
     zid = F.col("__gz_id0")
     return ranked.select(
         *[F.col(c) for c in points.columns],
@@ -261,7 +262,7 @@ def nearest_two_zones(
     }
     if not rows:
         return _empty(points, extra)
-    ranked = _rank(points, rows, lat, lon, 2, method)
+    ranked = _rank(spread(points), rows, lat, lon, 2, method)
     if len(rows) == 1:
         ranked = ranked.withColumn("__gz_km1", F.lit(None).cast("double")).withColumn("__gz_id1", F.lit(None).cast("int"))
     return ranked.select(

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.operators.partitioning import spread
 from geomarts.sources.cities import read_city_centres, read_city_time_zones, zone_dimension
 from geomarts.sources.events import read_social_events
 from geomarts.sources.layout import table_path, work_dir
@@ -17,9 +21,17 @@ CENTRES = "city_centres"
 TIME_ZONES = "city_time_zones"
 
 
-def events(spark: SparkSession, data_dir: str, first_date=None, last_date=None) -> DataFrame:
-    """The event log of a data folder, optionally limited to a date range."""
-    return read_social_events(spark, table_path(data_dir, EVENTS), first_date, last_date)
+def events(
+    spark: SparkSession, data_dir: str, first_date=None, last_date=None, spread_by: tuple[str, ...] = ("date", "lat", "lon")
+) -> DataFrame:
+    """The event log of a data folder, optionally limited to a date range.
+
+    A log small enough to be read by fewer tasks than there are cores is
+    spread over the cores by a hash of ``spread_by`` (see
+    :func:`geomarts.operators.partitioning.spread`); hashing needs no sort to
+    stay deterministic when a task is retried, unlike round-robin.
+    """
+    return spread(read_social_events(spark, table_path(data_dir, EVENTS), first_date, last_date), *spread_by)
 
 
 def centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +64,19 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     base = data_dir.rstrip("/")
     slug = base.rsplit("/", 1)[-1] + "-" + hashlib.sha1(base.encode()).hexdigest()[:8]
     return f"{work_dir(spark)}/geomarts/{slug}/{name}"
+
+
+def publish(spark: SparkSession, shared: DataFrame, build: Callable[[DataFrame], DataFrame], path: str, write) -> DataFrame:
+    """Build a table from ``shared``, write it with ``write(df, path)`` and return it read back.
+
+    ``shared`` (for example the geotagged messages) feeds several branches of
+    the plan; it is persisted for the duration of the write, memory first and
+    spilling to disk, so the scan and the geotagging run once instead of once
+    per branch. A lost executor only costs recomputing its cached blocks.
+    """
+    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write(build(shared), path)
+    finally:
+        shared.unpersist()
+    return spark.read.parquet(path)

@@ -30,7 +30,8 @@ def build_geo_events(events: DataFrame, zones: DataFrame) -> DataFrame:
 
 def write_geo_events(spark: SparkSession, data_dir: str, path: str, first_date=None, last_date=None) -> None:
     """Geotag the log (optionally a date range) and replace only the dates it contains."""
-    layer = build_geo_events(common.events(spark, data_dir, first_date, last_date), common.zones(spark, data_dir))
+    raw = common.events(spark, data_dir, first_date, last_date, spread_by=("date",))
+    layer = build_geo_events(raw, common.zones(spark, data_dir))
     overwrite_dates(layer, path)
 
 

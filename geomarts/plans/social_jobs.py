@@ -9,6 +9,7 @@ from geomarts.operators import events as ev
 from geomarts.operators import mobility as mob
 from geomarts.operators import social as soc
 from geomarts.plans import common
+from geomarts.sources.events import narrow_events
 from geomarts.sources.sinks import write_snapshot
 
 MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
@@ -55,13 +56,18 @@ def shared_channel_pairs(spark: SparkSession, data_dir: str, radius_km: float =
     return pairs.select("user_left", "user_right", "zone_id", "shared_channels")
 
 
+def recommend(raw: DataFrame, zones: DataFrame, radius_km: float = 1.0, same_zone: bool = True) -> DataFrame:
+    """Nearby pairs sharing a channel that never exchanged a direct message, from raw events."""
+    locations = mob.last_location(ev.geotagged_messages(raw, zones, require_sender=True))
+    pairs = soc.recommendation_candidates(locations, soc.user_channels(raw), radius_km, same_zone)
+    return soc.exclude_contacts(pairs, soc.contact_edges(raw))
+
+
 def recommended_pairs(
     spark: SparkSession, data_dir: str, radius_km: float = 1.0, same_zone: bool = True
 ) -> DataFrame:
     """Nearby pairs sharing a channel that never exchanged a direct message."""
-    raw = common.events(spark, data_dir)
-    pairs = soc.recommendation_candidates(_locations(spark, data_dir, raw), soc.user_channels(raw), radius_km, same_zone)
-    return soc.exclude_contacts(pairs, soc.contact_edges(raw))
+    return recommend(common.events(spark, data_dir), common.zones(spark, data_dir), radius_km, same_zone)
 
 
 def uncontacted_nearby_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +90,14 @@ def friend_recommendation_mart(
     """
     as_of = as_of if as_of is not None else common.logical_run_time(spark, data_dir)
     path = path or common.output_path(spark, data_dir, "friend_recommendation_mart")
-    write_snapshot(build_friend_recommendations(recommended_pairs(spark, data_dir), as_of), path)
-    return spark.read.parquet(path)
+    zones = common.zones(spark, data_dir)
+
+    def build(raw: DataFrame) -> DataFrame:
+        return build_friend_recommendations(recommend(raw, zones), as_of)
+
+    fields = ("message_id", "message_from", "message_to", "datetime", "message_ts", "user", "subscription_channel")
+    narrow = narrow_events(common.events(spark, data_dir), fields)
+    return common.publish(spark, narrow, build, path, write_snapshot)
 
 
 def friend_recommendations_cross_zone(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -83,8 +83,7 @@ def user_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
     success, so a rerun after a failed attempt leaves the same table.
     """
     path = path or common.output_path(spark, data_dir, "user_mart")
-    write_snapshot(build_user_mart(_msgs(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return common.publish(spark, _msgs(spark, data_dir), build_user_mart, path, write_snapshot)
 
 
 def default_cutoff(spark: SparkSession, data_dir: str) -> dt.date:
@@ -106,8 +105,7 @@ def user_mart_as_of(spark: SparkSession, data_dir: str, cutoff=None, path: str |
         cutoff = dt.date.fromisoformat(cutoff)
     base = path or common.output_path(spark, data_dir, "user_mart_as_of")
     target = f"{base}/cutoff={cutoff.isoformat()}"
-    write_snapshot(build_user_mart(_msgs(spark, data_dir, last_date=cutoff)), target)
-    return spark.read.parquet(target)
+    return common.publish(spark, _msgs(spark, data_dir, last_date=cutoff), build_user_mart, target, write_snapshot)
 
 
 def monthly_home_city_history(spark: SparkSession, data_dir: str) -> DataFrame:

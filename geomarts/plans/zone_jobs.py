@@ -63,8 +63,7 @@ def build_zone_mart(geo: DataFrame, week_year: str = "calendar", include_silent:
 def zone_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the zone mart, replace the stored snapshot whole, and return it."""
     path = path or common.output_path(spark, data_dir, "zone_mart")
-    write_snapshot(build_zone_mart(_geo(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return common.publish(spark, _geo(spark, data_dir), build_zone_mart, path, write_snapshot)
 
 
 def zone_mart_iso_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

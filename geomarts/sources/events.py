@@ -101,3 +101,13 @@ def flatten_events(events: DataFrame, leading: tuple[str, ...] = (), with_text:
         "lon",
         "date",
     )
+
+
+def narrow_events(events: DataFrame, fields) -> DataFrame:
+    """The log with only the named payload fields (same shape otherwise).
+
+    Useful before persisting the log for several branches: the free text and
+    other unused fields are never read or held.
+    """
+    payload = F.when(F.col("event").isNotNull(), F.struct(*[F.col(f"event.{f}").alias(f) for f in fields]))
+    return events.select(payload.alias("event"), "event_type", "lat", "lon", "date")

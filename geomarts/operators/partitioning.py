@@ -16,6 +16,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     file). Column pruning and filters are pushed below the exchange by the
     optimizer, so only the needed columns move.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB) for the streaming jobs in ``streaming_jobs``.
+
+Once all input is processed, each streaming table equals its batch job, so
+the reference SQL is the batch job's.
+"""
+
+from geomarts.plans.geotag_sql import DEDUPE_MESSAGES_SQL
+from geomarts.plans.layer_sql import GEO_EVENTS_LAYER_SQL
+from geomarts.plans.social_sql import CONTACT_EDGES_SQL
+from geomarts.plans.user_sql import LAST_LOCATION_SQL
+from geomarts.plans.zone_sql import ZONE_DAILY_EVENT_COUNTS_SQL
+
+STREAMING_GEOTAG_EVENTS_SQL = GEO_EVENTS_LAYER_SQL
+STREAMING_CONTACT_EDGES_SQL = CONTACT_EDGES_SQL
+STREAMING_MESSAGE_DEDUPE_SQL = DEDUPE_MESSAGES_SQL
+STREAMING_LAST_LOCATION_SQL = LAST_LOCATION_SQL
+STREAMING_ZONE_DAILY_COUNTS_SQL = ZONE_DAILY_EVENT_COUNTS_SQL

@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB) for the incremental jobs in ``incremental_jobs``.
+
+After the last batch each incrementally kept mart equals the full rebuild, so
+the reference SQL is the full mart's.
+"""
+
+from geomarts.plans.user_sql import USER_MART_SQL
+from geomarts.plans.zone_sql import ZONE_MART_SQL
+
+USER_MART_INCREMENTAL_MERGE_SQL = USER_MART_SQL
+ZONE_MART_INCREMENTAL_REFRESH_SQL = ZONE_MART_SQL

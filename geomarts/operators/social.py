@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomarts.functions.geo import haversine_km, unit_vector_km
 from geomarts.sources.layout import ensure_checkpoint_dir
@@ -101,8 +102,41 @@ def _cells(df: DataFrame, size_km: float) -> DataFrame:
     return df.withColumn("_cx", F.floor(x / s)).withColumn("_cy", F.floor(y / s)).withColumn("_cz", F.floor(z / s))
 
 
+def _salt_hot_cells(left: DataFrame, right: DataFrame, keys: list[str], hot_users: int, max_hot: int):
+    """Split crowded join keys over several tasks.
+
+    A key (grid cell) holding more than ``hot_users`` users gets
+    ``ceil(users / hot_users)`` salts: each probing row goes to one salt by a
+    hash of its user, and the cell's own rows are copied to every salt, so the
+    cell's pairs are produced by several tasks instead of one. The list of hot
+    cells is fetched only up to ``max_hot`` rows (a bounded broadcast); beyond
+    that, adaptive execution's skew-join splitting handles the rest.
+    """
+    counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_users)
+    hot = counts.limit(max_hot + 1).collect()
+    if not hot or len(hot) > max_hot:
+        return left.withColumn("_salt", F.lit(0)), right.withColumn("_salt", F.lit(0))
+    spark = left.sparkSession
+    schema = right.select(*keys).schema.add("_salts", T.IntegerType())
+    table = F.broadcast(
+        spark.createDataFrame([tuple(r[k] for k in keys) + (int(-(-r["_n"] // hot_users)),) for r in hot], schema)
+    )
+    left = left.join(table, keys, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("user_left"), F.col("_salts")))
+    ).drop("_salts")
+    right = right.join(table, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    return left, right
+
+
 def nearby_pairs(
-    locations: DataFrame, radius_km: float = 1.0, same_zone: bool = True, carry: list[str] | None = None
+    locations: DataFrame,
+    radius_km: float = 1.0,
+    same_zone: bool = True,
+    carry: list[str] | None = None,
+    hot_cell_users: int = 2000,
+    max_hot_cells: int = 10000,
 ) -> DataFrame:
     """Unordered pairs of users at most ``radius_km`` apart (haversine, inclusive).
 
@@ -113,7 +147,9 @@ def nearby_pairs(
     left user's.
 
     Each user probes its 27 neighbouring cubes and meets each other user's home
-    cube at most once, so every pair is produced exactly once.
+    cube at most once, so every pair is produced exactly once. Crowded cubes
+    (more than ``hot_cell_users`` users) are salted so that their pairs are
+    spread over several tasks.
 
     Columns: ``user_left, user_right, zone_id, distance_km`` plus carried ones.
     """
@@ -153,9 +189,10 @@ def nearby_pairs(
         left = left.withColumn("_kzone", F.col("_lzone"))
         right = right.withColumn("_kzone", F.col("_rzone"))
         keys.append("_kzone")
+    left, right = _salt_hot_cells(left, right, keys, hot_cell_users, max_hot_cells)
     dist = haversine_km(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
     pairs = (
-        left.join(right, keys)
+        left.join(right, keys + ["_salt"])
         .where(F.col("user_left") < F.col("user_right"))
         .withColumn("distance_km", dist)
         .where(F.col("distance_km") <= F.lit(radius_km))

@@ -109,26 +109,40 @@ def message_points(events: DataFrame, require_sender: bool = False) -> DataFrame
     )
 
 
-def dedupe_messages(tagged: DataFrame) -> DataFrame:
-    """Keep one row per ``message_id``: the delivery nearest its zone centre.
+# Rows that are not ranked (no message id) are spread over this many window
+# partitions by a hash of their values, instead of all sharing the NULL key.
+LOOSE_BUCKETS = 1024
 
-    Ties go to the lower ``zone_id``, then the earlier ``date``, lower ``lat``
-    and lower ``lon``; what still ties is an exact copy. Rows with a NULL id
-    are all kept and never shuffled: they bypass the ranking, which would
-    otherwise gather every one of them into a single task.
 
-    The ranking is a ``row_number() = 1`` filter, which Spark plans as a
-    per-partition top-1 before the shuffle by ``message_id`` and a final
-    top-1 after it.
+def keep_nearest_copy(tagged: DataFrame, keyed) -> DataFrame:
+    """Keep, among rows where ``keyed`` holds, one row per ``message_id``: the
+    copy nearest its zone centre (then lower ``zone_id``, earlier ``date``,
+    lower ``lat`` and ``lon``); keep every other row.
+
+    One window pass over one scan: ranked rows are partitioned by their id,
+    the others by a hash bucket of their values (so they neither gather in
+    one task nor need a second branch of the plan) and all pass the filter.
     """
-    w = Window.partitionBy("message_id").orderBy("distance_km", "zone_id", "date", "lat", "lon")
-    keyed = (
-        tagged.where(F.col("message_id").isNotNull())
+    loose_key = F.pmod(F.xxhash64(*[F.col(c) for c in tagged.columns]), F.lit(LOOSE_BUCKETS))
+    w = Window.partitionBy(
+        F.when(keyed, F.col("message_id")), F.when(~keyed, loose_key)
+    ).orderBy("distance_km", "zone_id", "date", "lat", "lon")
+    return (
+        tagged.withColumn("_keyed", keyed)
         .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .where((F.col("_rn") == 1) | ~F.col("_keyed"))
+        .drop("_rn", "_keyed")
     )
-    return keyed.unionByName(tagged.where(F.col("message_id").isNull()))
+
+
+def dedupe_messages(tagged: DataFrame) -> DataFrame:
+    """Keep one row per ``message_id``: the delivery nearest its zone centre.
+
+    Ties go to the lower ``zone_id``, then the earlier ``date``, lower ``lat``
+    and ``lon``; what still ties is an exact copy. Rows with a NULL id are all
+    kept, spread over many tasks rather than gathered under the NULL key.
+    """
+    return keep_nearest_copy(tagged, F.col("message_id").isNotNull())
 
 
 def geotagged_messages(
@@ -153,6 +167,4 @@ def geotagged_events(events: DataFrame, zones: DataFrame, dedupe: bool = True) -
     tagged = nearest_zone(located_events(events), zones)
     if not dedupe:
         return tagged
-    msgs = tagged.where(F.col("event_type") == "message")
-    others = tagged.where(F.col("event_type") != "message")
-    return dedupe_messages(msgs).unionByName(others)
+    return keep_nearest_copy(tagged, (F.col("event_type") == "message") & F.col("message_id").isNotNull())

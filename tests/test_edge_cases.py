@@ -18,7 +18,7 @@ from geomarts.operators.geotag import nearest_two_zones, nearest_zone
 A, B, C = (1, "Alpha", 0.0, 0.0, "Australia/Adelaide"), (2, "Bravo", 0.0, 2.0, None), (3, "Charlie", 2.0, 0.0, "Australia/Perth")
 
 
-def test_haversine_reference_distances(spark):
+def test_haversine_known_distances(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 0.0, 180.0), (None, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
     got = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
     assert got[0] == pytest.approx(111.194927, abs=1e-6)

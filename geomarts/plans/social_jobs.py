@@ -10,15 +10,26 @@ from geomarts.operators import mobility as mob
 from geomarts.operators import social as soc
 from geomarts.plans import common
 from geomarts.sources.events import narrow_events
+from geomarts.sources.layout import ensure_checkpoint_dir
 from geomarts.sources.sinks import write_snapshot
 
 MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
 
+def last_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each user's last position, written once to the checkpoint directory.
+
+    Both sides of the radius self-join read it, so the log is scanned and
+    geotagged once; one row per user is far smaller than the log, and the
+    reliable checkpoint also cuts the lineage a lost executor would replay.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    return mob.last_location(ev.geotagged_messages(raw, zones, require_sender=True)).checkpoint()
+
+
 def _locations(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
     raw = raw if raw is not None else common.events(spark, data_dir)
-    msgs = ev.geotagged_messages(raw, common.zones(spark, data_dir), require_sender=True)
-    return mob.last_location(msgs)
+    return last_locations(raw, common.zones(spark, data_dir))
 
 
 def user_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +69,7 @@ def shared_channel_pairs(spark: SparkSession, data_dir: str, radius_km: float =
 
 def recommend(raw: DataFrame, zones: DataFrame, radius_km: float = 1.0, same_zone: bool = True) -> DataFrame:
     """Nearby pairs sharing a channel that never exchanged a direct message, from raw events."""
-    locations = mob.last_location(ev.geotagged_messages(raw, zones, require_sender=True))
-    pairs = soc.recommendation_candidates(locations, soc.user_channels(raw), radius_km, same_zone)
+    pairs = soc.recommendation_candidates(last_locations(raw, zones), soc.user_channels(raw), radius_km, same_zone)
     return soc.exclude_contacts(pairs, soc.contact_edges(raw))
 
 

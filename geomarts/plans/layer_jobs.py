@@ -19,19 +19,21 @@ LAYER_COLUMNS = [
 ]
 
 
-def build_geo_events(events: DataFrame, zones: DataFrame) -> DataFrame:
+def build_geo_events(events: DataFrame, zones: DataFrame, with_distance: bool = False) -> DataFrame:
     """Every located message, reaction and subscription with its zone, actor and UTC time.
 
     Copies stay: the layer is a faithful, enriched copy of the log, and the
-    marts de-duplicate what they count.
+    marts de-duplicate what they count. ``with_distance`` also keeps
+    ``distance_km``, which the marts need to pick a message's nearest copy.
     """
-    return nearest_zone(ev.located_events(events), zones).select(*LAYER_COLUMNS)
+    cols = LAYER_COLUMNS + (["distance_km"] if with_distance else [])
+    return nearest_zone(ev.located_events(events), zones).select(*cols)
 
 
 def write_geo_events(spark: SparkSession, data_dir: str, path: str, first_date=None, last_date=None) -> None:
     """Geotag the log (optionally a date range) and replace only the dates it contains."""
     raw = common.events(spark, data_dir, first_date, last_date, spread_by=("date",))
-    layer = build_geo_events(raw, common.zones(spark, data_dir))
+    layer = build_geo_events(raw, common.zones(spark, data_dir), with_distance=True)
     overwrite_dates(layer, path)
 
 

@@ -23,8 +23,13 @@ def last_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
     geotagged once; one row per user is far smaller than the log, and the
     reliable checkpoint also cuts the lineage a lost executor would replay.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
-    return mob.last_location(ev.geotagged_messages(raw, zones, require_sender=True)).checkpoint()
+    return checkpointed(mob.last_location(ev.geotagged_messages(raw, zones, require_sender=True)))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint directory and read back."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _locations(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
@@ -69,7 +74,12 @@ def shared_channel_pairs(spark: SparkSession, data_dir: str, radius_km: float =
 
 def recommend(raw: DataFrame, zones: DataFrame, radius_km: float = 1.0, same_zone: bool = True) -> DataFrame:
     """Nearby pairs sharing a channel that never exchanged a direct message, from raw events."""
-    pairs = soc.recommendation_candidates(last_locations(raw, zones), soc.user_channels(raw), radius_km, same_zone)
+    return recommend_from(raw, last_locations(raw, zones), radius_km, same_zone)
+
+
+def recommend_from(raw: DataFrame, locations: DataFrame, radius_km: float = 1.0, same_zone: bool = True) -> DataFrame:
+    """As :func:`recommend`, from users' last locations already computed."""
+    pairs = soc.recommendation_candidates(locations, soc.user_channels(raw), radius_km, same_zone)
     return soc.exclude_contacts(pairs, soc.contact_edges(raw))
 
 

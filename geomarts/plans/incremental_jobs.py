@@ -38,7 +38,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_user_batch(
-    spark: SparkSession, batch: DataFrame, zones: DataFrame, state: str, mart: str, batch_id: int, buckets: int = 16
+    spark: SparkSession,
+    batch: DataFrame,
+    zones: DataFrame,
+    state: str,
+    mart: str,
+    batch_id,
+    buckets: int = 16,
+    history_batches: list | None = None,
 ) -> None:
     """Fold one batch of raw events into the user mart at ``mart``.
 
@@ -46,17 +53,21 @@ def merge_user_batch(
     batch. The users with new messages are recomputed from their whole stored
     history (stays span every batch); the mart is partitioned by user bucket
     and only the buckets of those users are rewritten, other users' rows
-    unchanged.
+    unchanged. ``history_batches`` limits the history read to those batch ids
+    (the batches of the current plan, so stored batches of another batching
+    are never mixed in); by default all stored batches are read.
     """
     history_path = f"{state}/messages"
     ubucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     tagged = nearest_zone(ev.message_points(batch, require_sender=True), zones)
-    rows = tagged.withColumn("ubucket", ubucket).withColumn("batch", F.lit(int(batch_id)))
+    rows = tagged.withColumn("ubucket", ubucket).withColumn("batch", F.lit(str(batch_id)))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ubucket", "batch").parquet(history_path)
     touched = [r[0] for r in rows.select("ubucket").distinct().collect()]
     if not touched:
         return
     history = spark.read.parquet(history_path).where(F.col("ubucket").isin(touched))
+    if history_batches is not None:
+        history = history.where(F.col("batch").cast("string").isin([str(b) for b in history_batches]))
     changed = rows.select("user_id").distinct()
     mine = history.join(changed, "user_id", "left_semi").drop("ubucket", "batch")
     fresh = build_user_mart(ev.dedupe_messages(mine)).withColumn("bucket", ubucket)
@@ -72,7 +83,14 @@ def _week_and_month(df: DataFrame, week_year: str) -> DataFrame:
 
 
 def refresh_zone_batch(
-    spark: SparkSession, batch: DataFrame, zones: DataFrame, state: str, mart: str, batch_id: int, week_year: str = "calendar"
+    spark: SparkSession,
+    batch: DataFrame,
+    zones: DataFrame,
+    state: str,
+    mart: str,
+    batch_id,
+    week_year: str = "calendar",
+    history_batches: list | None = None,
 ) -> None:
     """Fold one batch of raw events into the zone mart at ``mart`` (partitioned by week).
 
@@ -80,19 +98,27 @@ def refresh_zone_batch(
     of its messages (a closer copy can move a message), and every week whose
     month is affected. Their rows are recomputed from the stored history, with
     messages de-duplicated over all copies of their ids, and only those week
-    partitions are replaced.
+    partitions are replaced. ``history_batches`` limits the history to those
+    batch ids (see :func:`merge_user_batch`).
     """
     history_path = f"{state}/events"
     tagged = nearest_zone(ev.located_events(batch), zones)
-    rows = tagged.withColumn("batch", F.lit(int(batch_id)))
+    rows = tagged.withColumn("batch", F.lit(str(batch_id)))
+    keep = None if history_batches is None else [str(b) for b in history_batches]
+
+    def scoped(df: DataFrame) -> DataFrame:
+        return df if keep is None else df.where(F.col("batch").cast("string").isin(keep))
+
     prev = _read(spark, history_path)
+    if prev is not None:
+        prev = scoped(prev).where(F.col("batch").cast("string") != F.lit(str(batch_id)))
     moved = []
     if prev is not None:
         ids = rows.where(F.col("message_id").isNotNull()).select("message_id").distinct()
         old = ev.dedupe_messages(prev.join(ids, "message_id", "left_semi").drop("batch"))
         moved = [r[0] for r in old.select("date").distinct().collect()]
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(history_path)
-    history = _week_and_month(spark.read.parquet(history_path).drop("batch"), week_year)
+    history = _week_and_month(scoped(spark.read.parquet(history_path)).drop("batch"), week_year)
     new_dates = sorted(set(moved) | {r[0] for r in rows.select("date").distinct().collect()})
     if not new_dates:
         return
@@ -150,19 +176,30 @@ def date_batches(spark: SparkSession, data_dir: str, days: int = 92) -> list[tup
     return out
 
 
+def batch_key(lo: dt.date, hi: dt.date) -> str:
+    """Id of the batch covering partition dates ``lo`` to ``hi``."""
+    return f"{lo:%Y%m%d}-{hi:%Y%m%d}"
+
+
 def user_mart_incremental_merge(spark: SparkSession, data_dir: str, days: int = 183) -> DataFrame:
     """Build the user mart batch by batch (``days`` partition dates each) and return it."""
-    base = common.output_path(spark, data_dir, "incremental/user_mart")
+    base = common.output_path(spark, data_dir, f"incremental/user_mart_{days}d")
     zones = common.zones(spark, data_dir)
-    for i, (lo, hi) in enumerate(date_batches(spark, data_dir, days)):
-        merge_user_batch(spark, common.events(spark, data_dir, lo, hi), zones, f"{base}/state", f"{base}/mart", i)
+    batches = date_batches(spark, data_dir, days)
+    keys = [batch_key(lo, hi) for lo, hi in batches]
+    for i, (lo, hi) in enumerate(batches):
+        raw = common.events(spark, data_dir, lo, hi)
+        merge_user_batch(spark, raw, zones, f"{base}/state", f"{base}/mart", keys[i], history_batches=keys[: i + 1])
     return spark.read.parquet(f"{base}/mart").select(*USER_MART_COLUMNS)
 
 
 def zone_mart_incremental_refresh(spark: SparkSession, data_dir: str, days: int = 183) -> DataFrame:
     """Build the zone mart batch by batch (``days`` partition dates each) and return it."""
-    base = common.output_path(spark, data_dir, "incremental/zone_mart")
+    base = common.output_path(spark, data_dir, f"incremental/zone_mart_{days}d")
     zones = common.zones(spark, data_dir)
-    for i, (lo, hi) in enumerate(date_batches(spark, data_dir, days)):
-        refresh_zone_batch(spark, common.events(spark, data_dir, lo, hi), zones, f"{base}/state", f"{base}/mart", i)
+    batches = date_batches(spark, data_dir, days)
+    keys = [batch_key(lo, hi) for lo, hi in batches]
+    for i, (lo, hi) in enumerate(batches):
+        raw = common.events(spark, data_dir, lo, hi)
+        refresh_zone_batch(spark, raw, zones, f"{base}/state", f"{base}/mart", keys[i], history_batches=keys[: i + 1])
     return read_zone_mart(spark, f"{base}/mart")

@@ -273,13 +273,13 @@ def stamp_processing_time(pairs: DataFrame, as_of=None, tz_col: str = "city_time
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph by min-label propagation.
 
     ``edges`` has ``src, dst`` (bigint). Each round every vertex takes the
     smallest label among itself and its neighbours, then jumps to its label's
-    label (pointer doubling), which shortens long chains. Rounds stop when no
-    label changes. Each round's labels are written with ``checkpoint()`` to the
+    label (pointer doubling), which shortens long chains. Rounds go on until no
+    label changes, which ends because labels only fall. Each round's labels are written with ``checkpoint()`` to the
     session's checkpoint directory, so lineage stays short and a lost executor
     recomputes one round at most. A vertex of very high degree is a hot join
     key; the neighbour minimum is a partial aggregate, and adaptive execution
@@ -299,17 +299,17 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         .withColumn("label", F.col("v"))
         .checkpoint()
     )
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         nbr = arcs.join(labels, "v").groupBy(F.col("w").alias("v")).agg(F.min("label").alias("nbr"))
         step = labels.join(nbr, "v", "left").select("v", F.least("label", F.coalesce("nbr", "label")).alias("label"))
         hop = step.select(F.col("v").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
         new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
+        changed = not new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).isEmpty()
         labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    # Both sides of this join are written rows, so adaptive execution can split a giant component.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "label").select(
         F.col("v").alias("user_id"), F.col("label").alias("component_id"), "component_size"
     )

@@ -17,8 +17,7 @@ from geomarts.llm.common import read_table, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a network trained on the labelled ones scores below 0.7."""
-    labels = read_table(spark, data_dir, "labels")
-    return toxicity.without_toxic(docs, toxicity.learned_network(toxicity.training_texts(docs, labels)))
+    return toxicity.without_toxic(docs, toxicity.learned_network(docs, read_table(spark, data_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -125,6 +125,11 @@ class Network:
             keep.append((attention, says[:, :, 1]))
         return (attention * says[:, :, 1]).sum(axis=1) + w["bias"]
 
+    def logits(self, vocabulary: Vocabulary, rows: np.ndarray) -> np.ndarray:
+        """The logits of any number of windows, some thousands at a time."""
+        inputs = self.inputs(vocabulary)
+        return np.concatenate([self.run(inputs, rows[i : i + 4096]) for i in range(0, len(rows), 4096)])
+
     def gradients(self, vocabulary: Vocabulary, rows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w, keep, inputs = self.weights, [], self.inputs(vocabulary)
         logit = self.run(inputs, rows, keep)
@@ -194,7 +199,7 @@ class Network:
         order = np.random.default_rng(1).permutation(len(first))
         for epoch in range(EPOCHS):
             if epoch in CHOOSE:
-                score = self.run(self.inputs(vocabulary), rows)
+                score = self.logits(vocabulary, rows)
             if epoch in (0, *CHOOSE):
                 top = rows[[a + int(np.argmax(score[a:b])) for a, b in zip(first, [*first[1:], len(rows)], strict=True)]]
                 spelled = [" ".join(vocabulary.spelled[i] for i in row if i) for row in top]
@@ -211,9 +216,7 @@ class Network:
         """The score of each whole text, from 0 to 1."""
         vocabulary = Vocabulary(texts)
         rows, of = vocabulary.windows()
-        inputs = self.inputs(vocabulary)
-        logits = np.concatenate([self.run(inputs, rows[i : i + 4096]) for i in range(0, len(rows), 4096)])
-        return _sigmoid(np.maximum.reduceat(logits, np.flatnonzero(np.diff(of, prepend=-1)))).astype(float)
+        return _sigmoid(np.maximum.reduceat(self.logits(vocabulary, rows), np.flatnonzero(np.diff(of, prepend=-1)))).astype(float)
 
 
 def _in_turns(texts: pd.Series) -> Iterator[list[str]]:
@@ -228,21 +231,25 @@ def _in_turns(texts: pd.Series) -> Iterator[list[str]]:
         yield turn
 
 
-def learned_network(labelled: DataFrame, most_texts: tuple[int, int] = MOST_TEXTS) -> Network:
-    """A network trained on at most ``most_texts`` texts that are not toxic and toxic.
+def held_out(doc_id: Column) -> Column:
+    """True for the third of ids that never takes part in training."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 3 == 1
+
+
+def learned_network(docs: DataFrame, labels: DataFrame, most_texts: tuple[int, int] = MOST_TEXTS) -> Network:
+    """A network trained on labelled documents that are not held out.
 
-    ``labelled`` has ``doc_id, text, toxic``. The texts are those with the smallest
-    hashes of their ids, so reruns learn the same.
+    It learns from at most ``most_texts`` that are not toxic and toxic: those with the
+    smallest hashes of their ids, so reruns learn the same. Only these few ids are
+    chosen first and sent to where the texts are.
     """
-    sample = [
-        row
-        for label, most in enumerate(most_texts)
-        for row in labelled.where(F.col("toxic") == label).select("text", "toxic", F.xxhash64("doc_id").alias("_at"))
-        .orderBy("_at", "text").limit(most).collect()
-    ]
+    usable = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic", F.xxhash64("doc_id").alias("_at"))
+    chosen = [usable.where(F.col("toxic") == label).orderBy("_at", "doc_id").limit(most) for label, most in enumerate(most_texts)]
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("_at", "text", "toxic").collect()
+    sample.sort(key=lambda row: (row["_at"], row["text"] or ""))
     network = Network()
     if sample:
-        network.learn([r["text"] or "" for r in sample], np.array([r["toxic"] for r in sample], np.float32))
+        network.learn([row["text"] or "" for row in sample], np.array([row["toxic"] for row in sample], np.float32))
     return network
 
 
@@ -256,17 +263,6 @@ def toxicity(network: Network, text: Column) -> Column:
     return score(text)
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the third of ids that never takes part in training."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 3 == 1
-
-
-def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the labelled documents that may be learned from."""
-    usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(usable, "doc_id")
-
-
 def without_toxic(docs: DataFrame, network: Network, limit: float = 0.7, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text scores ``limit`` or more."""
     return docs.where(toxicity(network, F.col(text_col)) < limit)
@@ -275,6 +271,6 @@ def without_toxic(docs: DataFrame, network: Network, limit: float = 0.7, text_co
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, from a network trained on the labelled ones that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    network = learned_network(training_texts(docs, read_table(spark, data_dir, "labels")))
+    network = learned_network(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(network, F.col("text")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))

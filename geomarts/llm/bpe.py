@@ -36,7 +36,7 @@ _LATIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+"
 _LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+")
 
 #: White-space separated words whose tokens a worker remembers, and the longest to remember.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 60
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 60
 #: Characters up to which a piece is merged in a plain list; a longer one uses a heap.
 SHORT = 64
 #: Characters of text that are encoded together.
@@ -61,9 +61,11 @@ class Merges:
         keys = np.array(list(self.merge), np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.array(list(self.merge.values()), np.int64)[order]
-        self.reach: dict[str, int] = {}
+        # For each start of three characters, the lengths of the tokens that have it, longest first.
+        lengths: dict[str, set[int]] = {}
         for token in vocab:
-            self.reach[token[:3]] = max(self.reach.get(token[:3], 0), len(token))
+            lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
         self.whole = self._whole_tokens()
 
     def _whole_tokens(self) -> np.ndarray:
@@ -111,15 +113,15 @@ class Merges:
 
     def propose(self, piece: str) -> list[int]:
         """Tokens of a piece by greedy longest match, the word end counting as part of its last character."""
-        vocab, reach, n, at, out = self.vocab, self.reach, len(piece), 0, []
+        vocab, n, at, out = self.vocab, len(piece), 0, []
         while n - at > self.longest or (token := vocab.get(piece[at:] + self.suffix)) is None:
-            end = min(n - 1, at + reach.get(piece[at : at + 3], 2))
-            while (token := vocab.get(piece[at:end])) is None:
-                if end <= at:
-                    return []
-                end -= 1
+            for size in self.lengths.get(piece[at : at + 3], (2, 1)):
+                if at + size < n and (token := vocab.get(piece[at : at + size])) is not None:
+                    break
+            else:
+                return []
             out.append(token)
-            at = end
+            at += size
         out.append(token)
         return out
 

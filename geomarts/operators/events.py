@@ -109,30 +109,17 @@ def message_points(events: DataFrame, require_sender: bool = False) -> DataFrame
     )
 
 
-# Rows that are not ranked (no message id) are spread over this many window
-# partitions by a hash of their values, instead of all sharing the NULL key.
-LOOSE_BUCKETS = 1024
-
-
 def keep_nearest_copy(tagged: DataFrame, keyed) -> DataFrame:
     """Keep, among rows where ``keyed`` holds, one row per ``message_id``: the
     copy nearest its zone centre (then lower ``zone_id``, earlier ``date``,
     lower ``lat`` and ``lon``); keep every other row.
 
-    One window pass over one scan: ranked rows are partitioned by their id,
-    the others by a hash bucket of their values (so they neither gather in
-    one task nor need a second branch of the plan) and all pass the filter.
+    Only the keyed rows are shuffled. The two kinds are disjoint and the filters
+    reach the scan, so no row is geotagged twice.
     """
-    loose_key = F.pmod(F.xxhash64(*[F.col(c) for c in tagged.columns]), F.lit(LOOSE_BUCKETS))
-    w = Window.partitionBy(
-        F.when(keyed, F.col("message_id")), F.when(~keyed, loose_key)
-    ).orderBy("distance_km", "zone_id", "date", "lat", "lon")
-    return (
-        tagged.withColumn("_keyed", keyed)
-        .withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") == 1) | ~F.col("_keyed"))
-        .drop("_rn", "_keyed")
-    )
+    w = Window.partitionBy("message_id").orderBy("distance_km", "zone_id", "date", "lat", "lon")
+    ranked = tagged.where(keyed).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return ranked.unionByName(tagged.where(~keyed))
 
 
 def dedupe_messages(tagged: DataFrame) -> DataFrame:
@@ -140,7 +127,7 @@ def dedupe_messages(tagged: DataFrame) -> DataFrame:
 
     Ties go to the lower ``zone_id``, then the earlier ``date``, lower ``lat``
     and ``lon``; what still ties is an exact copy. Rows with a NULL id are all
-    kept, spread over many tasks rather than gathered under the NULL key.
+    kept and never gathered under the NULL key.
     """
     return keep_nearest_copy(tagged, F.col("message_id").isNotNull())
 

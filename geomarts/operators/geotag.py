@@ -5,13 +5,10 @@ check its rows are read once on the driver and shipped with the task code, so
 geotagging is a narrow, map-only step: events are neither joined nor
 shuffled, whatever their volume.
 
-Inside each task the nearest zones are found per Arrow batch with numpy
-(``method="vectorized"``, the default): zones are ranked by the dot product of
-unit vectors, which is monotone in distance, and the best few get the exact
-haversine distance and a final ``(km, zone_id)`` order. The same ranking is
-also available as pure Spark expressions (``method="expressions"``), which is
-exact too but, with tens of zones, produces generated code too large for the
-JIT to compile and runs about ten times slower.
+Inside each task the nearest zones are found per Arrow batch with numpy: zones
+are ranked by the dot product of unit vectors, which is monotone in distance, and
+all that could be among the nearest within rounding get the exact haversine
+distance and a final ``(km, zone_id)`` order.
 
 For a zone table above ``max_inline_zones`` rows the same answer comes from an
 exact multi-level grid search made of equi-joins (:func:`_nearest_zone_grid`).
@@ -28,10 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import DEG_TO_RAD, EARTH_RADIUS_KM, haversine_km, unit_vector_km
-from geomarts.operators.partitioning import spread
 from geomarts.sources.layout import ensure_checkpoint_dir
 
 MAX_INLINE_ZONES = 512
+# Zones that the runner-up search ships with the task code.
+MAX_RUNNER_UP_ZONES = 20_000
+# Dot products this close may stand for equal distances.
+ROUNDING = 1e-12
 
 ZONE_COLUMNS = ["zone_id", "city", "lat", "lng", "timezone"]
 
@@ -48,11 +48,6 @@ def small_zone_rows(zones: DataFrame, limit: int = MAX_INLINE_ZONES):
     return sorted(rows, key=lambda r: r["zone_id"])
 
 
-def _unit(lat_deg: float, lon_deg: float) -> tuple[float, float, float]:
-    a, b = lat_deg * DEG_TO_RAD, lon_deg * DEG_TO_RAD
-    return math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
-
-
 def _lookup(rows, key: Column, field: str, typ: str = "string") -> Column:
     """``CASE key WHEN id THEN value ...`` over the zone rows (compiled, no map object)."""
     out = None
@@ -63,90 +58,18 @@ def _lookup(rows, key: Column, field: str, typ: str = "string") -> Column:
     return out
 
 
-def _fold_min(cands: list[tuple[Column, Column]], skip: list[Column]) -> tuple[Column, Column]:
-    """Smallest (km, zone_id) among candidates whose id is not in ``skip``."""
-    best_km: Column | None = None
-    best_id: Column | None = None
-    for km, zid in cands:
-        ok = F.lit(True)
-        for s_id in skip:
-            ok = ok & (zid != s_id)
-        if best_km is None:
-            best_km, best_id = F.when(ok, km), F.when(ok, zid)
-            continue
-        better = ok & (best_km.isNull() | (km < best_km) | ((km == best_km) & (zid < best_id)))
-        best_km, best_id = F.when(better, km).otherwise(best_km), F.when(better, zid).otherwise(best_id)
-    return best_km, best_id
-
-
-def _ranked(points: DataFrame, rows, lat: str, lon: str, k: int) -> DataFrame:
-    """Add ``__gz_km{r}`` and ``__gz_id{r}`` for the ``k`` nearest zones, nearest first.
-
-    Zones are first ranked by the dot product of unit vectors (larger is
-    nearer), which costs three multiplications per zone and keeps the
-    projection small enough for compiled code. The best ``k + 1`` candidates
-    by that ranking then get the exact haversine distance and are ordered by
-    ``(km, zone_id)``, so near-ties follow the exact rule. Only scalar
-    expressions are used; no per-row structs, arrays or maps are built.
-    """
-    phi = F.col(lat) * F.lit(DEG_TO_RAD)
-    lam = F.col(lon) * F.lit(DEG_TO_RAD)
-    base = points.select(
-        "*",
-        (F.cos(phi) * F.cos(lam)).alias("__gz_ux"),
-        (F.cos(phi) * F.sin(lam)).alias("__gz_uy"),
-        F.sin(phi).alias("__gz_uz"),
-    )
-    ids = [int(r["zone_id"]) for r in rows]
-    dots = []
-    for i, r in enumerate(rows):
-        x, y, z = _unit(float(r["lat"]), float(r["lng"]))
-        dots.append((F.col("__gz_ux") * F.lit(x) + F.col("__gz_uy") * F.lit(y) + F.col("__gz_uz") * F.lit(z)).alias(f"__gz_d{i}"))
-    df = base.select("*", *dots)
-    picked: list[str] = []
-    for j in range(min(k + 1, len(rows))):
-        taken = [F.col(p) for p in picked]
-
-        def free(i: int) -> Column:
-            cond = F.lit(True)
-            for t in taken:
-                cond = cond & (t != F.lit(ids[i]))
-            return cond
-
-        best = F.greatest(*[F.when(free(i), F.col(f"__gz_d{i}")) for i in range(len(rows))]) if len(rows) > 1 else F.col("__gz_d0")
-        df = df.withColumn(f"__gz_bd{j}", best)
-        choice = None
-        for i in range(len(rows)):
-            hit = free(i) & (F.col(f"__gz_d{i}") == F.col(f"__gz_bd{j}"))
-            choice = F.when(hit, F.lit(ids[i])) if choice is None else choice.when(hit, F.lit(ids[i]))
-        df = df.withColumn(f"__gz_bz{j}", choice)
-        picked.append(f"__gz_bz{j}")
-    for j, p in enumerate(picked):
-        km = haversine_km(F.col(lat), F.col(lon), _lookup(rows, F.col(p), "lat", "double"), _lookup(rows, F.col(p), "lng", "double"))
-        df = df.withColumn(f"__gz_ck{j}", km)
-    cands = [(F.col(f"__gz_ck{j}"), F.col(p)) for j, p in enumerate(picked)]
-    chosen: list[Column] = []
-    for r in range(k):
-        km, zid = _fold_min(cands, chosen)
-        df = df.withColumn(f"__gz_km{r}", km).withColumn(f"__gz_id{r}", zid)
-        chosen.append(F.col(f"__gz_id{r}"))
-    helper = [c for c in df.columns if c.startswith("__gz_") and not (c.startswith("__gz_km") or c.startswith("__gz_id"))]
-    return df.drop(*helper)
-
-
 def _vectorized_kernel(rows, k: int):
     """Pandas UDF returning the ``k`` nearest zones of each (lat, lon) in a batch.
 
     Per batch: unit vectors of the points, a (points x zones) matrix of dot
-    products, the ``k + 1`` largest per row, exact haversine distances for
-    those, and the final order by ``(km, zone_id)``. NULL or NaN coordinates
+    products, the ``k`` largest per row and all within rounding of them, exact
+    haversine distances for those, and the final order by ``(km, zone_id)``. NULL or NaN coordinates
     give NULL results.
     """
     ids = np.array([int(r["zone_id"]) for r in rows], dtype=np.int64)
     zlat = np.array([float(r["lat"]) for r in rows]) * DEG_TO_RAD
     zlon = np.array([float(r["lng"]) for r in rows]) * DEG_TO_RAD
     zvec = np.stack([np.cos(zlat) * np.cos(zlon), np.cos(zlat) * np.sin(zlon), np.sin(zlat)], axis=1)
-    n_cand = min(k + 1, len(rows))
     fields = ", ".join(f"id{r}: int, km{r}: double" for r in range(k))
 
     @F.pandas_udf(f"struct<{fields}>")
@@ -157,6 +80,9 @@ def _vectorized_kernel(rows, k: int):
         la, lo = np.where(bad, 0.0, la), np.where(bad, 0.0, lo)
         pvec = np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
         dots = pvec @ zvec.T
+        # However many zones share a centre, each of them must be compared for the lower id to win.
+        kth = np.partition(dots, -min(k, len(rows)), axis=1)[:, -min(k, len(rows)), None]
+        n_cand = int((dots >= kth - ROUNDING).sum(axis=1).max(initial=min(k, len(rows))))
         if n_cand < len(rows):
             cand = np.argpartition(-dots, n_cand - 1, axis=1)[:, :n_cand]
         else:
@@ -185,7 +111,7 @@ def _vectorized_kernel(rows, k: int):
 
 
 def _ranked_vectorized(points: DataFrame, rows, lat: str, lon: str, k: int) -> DataFrame:
-    """:func:`_ranked` computed per Arrow batch by :func:`_vectorized_kernel`."""
+    """Add ``__gz_km{r}`` and ``__gz_id{r}`` for the ``k`` nearest zones, nearest first."""
     kern = _vectorized_kernel(rows, k)
     df = points.withColumn("__gz_near", kern(F.col(lat), F.col(lon)))
     for r in range(k):
@@ -193,14 +119,6 @@ def _ranked_vectorized(points: DataFrame, rows, lat: str, lon: str, k: int) -> D
     return df.drop("__gz_near")
 
 
-def _rank(points: DataFrame, rows, lat: str, lon: str, k: int, method: str) -> DataFrame:
-    if method == "vectorized":
-        return _ranked_vectorized(points, rows, lat, lon, k)
-    if method == "expressions":
-        return _ranked(points, rows, lat, lon, k)
-    raise ValueError(f"method must be 'vectorized' or 'expressions', not {method!r}")
-
-
 def _empty(points: DataFrame, extra: dict[str, str]) -> DataFrame:
     out = points.where(F.lit(False))
     for name, typ in extra.items():
@@ -214,7 +132,6 @@ def nearest_zone(
     lat: str = "lat",
     lon: str = "lon",
     max_inline_zones: int = MAX_INLINE_ZONES,
-    method: str = "vectorized",
 ) -> DataFrame:
     """Add ``zone_id, city, city_timezone, distance_km`` of each row's nearest zone.
 
@@ -230,7 +147,7 @@ def nearest_zone(
         return _nearest_zone_grid(points, zones, lat, lon)
     if not rows:
         return _empty(points, extra)
-    ranked = _rank(spread(points), rows, lat, lon, 1, method)
+    ranked = _ranked_vectorized(points, rows, lat, lon, 1)
     zid = F.col("__gz_id0")
     return ranked.select(
         *[F.col(c) for c in points.columns],
@@ -241,18 +158,16 @@ def nearest_zone(
     )
 
 
-def nearest_two_zones(
-    points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon", method: str = "vectorized"
-) -> DataFrame:
+def nearest_two_zones(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add the nearest and second-nearest zones and their distances.
 
     Columns added: ``zone_id, nearest_km, runner_up_zone_id, runner_up_km,
     margin_km``. The runner-up is NULL when there is a single zone. Ranking is
     by distance, ties to the lower id, as in :func:`nearest_zone`.
     """
-    rows = small_zone_rows(zones, MAX_INLINE_ZONES)
+    rows = small_zone_rows(zones, MAX_RUNNER_UP_ZONES)
     if rows is None:
-        raise ValueError(f"runner-up search supports up to {MAX_INLINE_ZONES} zones")
+        raise ValueError(f"runner-up search supports up to {MAX_RUNNER_UP_ZONES} zones")
     extra = {
         "zone_id": "int",
         "nearest_km": "double",
@@ -262,7 +177,7 @@ def nearest_two_zones(
     }
     if not rows:
         return _empty(points, extra)
-    ranked = _rank(spread(points), rows, lat, lon, 2, method)
+    ranked = _ranked_vectorized(points, rows, lat, lon, 2)
     if len(rows) == 1:
         ranked = ranked.withColumn("__gz_km1", F.lit(None).cast("double")).withColumn("__gz_id1", F.lit(None).cast("int"))
     return ranked.select(

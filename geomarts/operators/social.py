@@ -64,14 +64,16 @@ def contact_edges(events: DataFrame) -> DataFrame:
 def contact_degree(events: DataFrame) -> DataFrame:
     """Per user: distinct contacts (oneself excluded), direct messages sent and received.
 
-    Copies sharing a non-NULL ``message_id`` count once; NULL-id rows each count.
+    Copies sharing a non-NULL ``message_id`` count once, as the copy with the lowest
+    sender, then recipient; NULL-id rows each count.
     """
     dm = direct_messages(events).select(
         F.col("event.message_id").alias("message_id"),
         F.col("event.message_from").alias("src"),
         F.col("event.message_to").alias("dst"),
     )
-    counted = dm.where(F.col("message_id").isNotNull()).distinct().unionByName(dm.where(F.col("message_id").isNull()))
+    once = dm.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.min(F.struct("src", "dst")).alias("_m"))
+    counted = once.select("_m.src", "_m.dst").unionByName(dm.where(F.col("message_id").isNull()).select("src", "dst"))
     ends = counted.select(
         F.inline(
             F.array(
@@ -102,25 +104,17 @@ def _cells(df: DataFrame, size_km: float) -> DataFrame:
     return df.withColumn("_cx", F.floor(x / s)).withColumn("_cy", F.floor(y / s)).withColumn("_cz", F.floor(z / s))
 
 
-def _salt_hot_cells(left: DataFrame, right: DataFrame, keys: list[str], hot_users: int, max_hot: int):
+def _salt_hot_cells(left: DataFrame, right: DataFrame, keys: list[str], hot_users: int):
     """Split crowded join keys over several tasks.
 
     A key (grid cell) holding more than ``hot_users`` users gets
     ``ceil(users / hot_users)`` salts: each probing row goes to one salt by a
     hash of its user, and the cell's own rows are copied to every salt, so the
-    cell's pairs are produced by several tasks instead of one. The list of hot
-    cells is fetched only up to ``max_hot`` rows (a bounded broadcast); beyond
-    that, adaptive execution's skew-join splitting handles the rest.
+    cell's pairs are produced by several tasks instead of one. The crowded cells
+    stay a table, however many there are.
     """
     counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_users)
-    hot = counts.limit(max_hot + 1).collect()
-    if not hot or len(hot) > max_hot:
-        return left.withColumn("_salt", F.lit(0)), right.withColumn("_salt", F.lit(0))
-    spark = left.sparkSession
-    schema = right.select(*keys).schema.add("_salts", T.IntegerType())
-    table = F.broadcast(
-        spark.createDataFrame([tuple(r[k] for k in keys) + (int(-(-r["_n"] // hot_users)),) for r in hot], schema)
-    )
+    table = counts.select(*keys, F.ceil(F.col("_n") / hot_users).cast("int").alias("_salts")).checkpoint()
     left = left.join(table, keys, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("user_left"), F.col("_salts")))
     ).drop("_salts")
@@ -136,7 +130,6 @@ def nearby_pairs(
     same_zone: bool = True,
     carry: list[str] | None = None,
     hot_cell_users: int = 2000,
-    max_hot_cells: int = 10000,
 ) -> DataFrame:
     """Unordered pairs of users at most ``radius_km`` apart (haversine, inclusive).
 
@@ -189,7 +182,7 @@ def nearby_pairs(
         left = left.withColumn("_kzone", F.col("_lzone"))
         right = right.withColumn("_kzone", F.col("_rzone"))
         keys.append("_kzone")
-    left, right = _salt_hot_cells(left, right, keys, hot_cell_users, max_hot_cells)
+    left, right = _salt_hot_cells(left, right, keys, hot_cell_users)
     dist = haversine_km(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
     pairs = (
         left.join(right, keys + ["_salt"])

@@ -15,6 +15,7 @@ from geomarts.operators.partitioning import spread
 from geomarts.sources.cities import read_city_centres, read_city_time_zones, zone_dimension
 from geomarts.sources.events import read_social_events
 from geomarts.sources.layout import table_path, work_dir
+from geomarts.sources.sinks import read_snapshot, write_snapshot
 
 EVENTS = "social_events"
 CENTRES = "city_centres"
@@ -66,8 +67,8 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/geomarts/{slug}/{name}"
 
 
-def publish(spark: SparkSession, shared: DataFrame, build: Callable[[DataFrame], DataFrame], path: str, write) -> DataFrame:
-    """Build a table from ``shared``, write it with ``write(df, path)`` and return it read back.
+def publish(spark: SparkSession, shared: DataFrame, build: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Build a table from ``shared``, publish it as a snapshot and return it read back.
 
     ``shared`` (for example the geotagged messages) feeds several branches of
     the plan; it is persisted for the duration of the write, memory first and
@@ -76,7 +77,7 @@ def publish(spark: SparkSession, shared: DataFrame, build: Callable[[DataFrame],
     """
     shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write(build(shared), path)
+        write_snapshot(build(shared), path)
     finally:
         shared.unpersist()
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from geomarts.operators import events as ev
 from geomarts.plans import common, layer_jobs, social_jobs
 from geomarts.plans.user_jobs import build_user_mart
 from geomarts.sources.events import narrow_events
-from geomarts.sources.sinks import write_snapshot
+from geomarts.sources.sinks import read_snapshot, write_snapshot
 
 
 def layer_messages(layer: DataFrame) -> DataFrame:
@@ -74,7 +76,23 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     recs = social_jobs.recommend_from(raw, locations)
     write_snapshot(social_jobs.build_friend_recommendations(recs, as_of), f"{base}/friend_recommendation_mart")
-    return {
-        name: spark.read.parquet(f"{base}/{name}")
-        for name in ("geo_events", "user_mart", "zone_mart", "friend_recommendation_mart")
-    }
+    marts = ("user_mart", "zone_mart", "friend_recommendation_mart")
+    return {"geo_events": spark.read.parquet(layer_path)} | {name: read_snapshot(spark, f"{base}/{name}") for name in marts}
+
+
+def refresh_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Run the daily refresh and report what each stored table holds.
+
+    One row per table: ``table_name, row_count, user_count`` (distinct users; null for
+    the zone mart) and ``zone_count`` (distinct zones; null for the user mart).
+    """
+    tables = refresh_marts(spark, data_dir, out_dir, as_of)
+    users = {"geo_events": ["user_id"], "user_mart": ["user_id"], "friend_recommendation_mart": ["user_left", "user_right"]}
+    none = F.lit(None).cast("bigint")
+    rows = []
+    for name, table in tables.items():
+        count = table.agg(F.count(F.lit(1)).alias("row_count"), (F.countDistinct("zone_id") if name != "user_mart" else none).alias("zone_count"))
+        ids = [table.select(F.col(c).cast("string").alias("user")) for c in users.get(name, [])]
+        people = reduce(DataFrame.unionByName, ids).agg(F.countDistinct("user").alias("user_count")) if ids else spark.range(1).select(none.alias("user_count"))
+        rows.append(count.withColumn("_one", F.lit(1)).join(people.withColumn("_one", F.lit(1)), "_one").select(F.lit(name).alias("table_name"), "row_count", "user_count", "zone_count"))
+    return reduce(DataFrame.unionByName, rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from geomarts.operators import events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
-from geomarts.sources.sinks import overwrite_dates
+from geomarts.sources.sinks import clear_dates, overwrite_dates
 
 LAYER_COLUMNS = [
     "event_type", "message_id", "user_id", "message_to", "subscription_channel", "event_time",
@@ -31,10 +32,19 @@ def build_geo_events(events: DataFrame, zones: DataFrame, with_distance: bool =
 
 
 def write_geo_events(spark: SparkSession, data_dir: str, path: str, first_date=None, last_date=None) -> None:
-    """Geotag the log (optionally a date range) and replace only the dates it contains."""
+    """Geotag the log (optionally a date range) and replace the dates of that range.
+
+    A stored date that no longer has a located event is emptied, since a write by
+    date only replaces dates that it has rows for.
+    """
     raw = common.events(spark, data_dir, first_date, last_date, spread_by=("date",))
     layer = build_geo_events(raw, common.zones(spark, data_dir), with_distance=True)
     overwrite_dates(layer, path)
+    stored = spark.read.parquet(path)
+    in_range = [F.col("date") >= F.lit(first_date)] * (first_date is not None) + [F.col("date") <= F.lit(last_date)] * (last_date is not None)
+    days = reduce(DataFrame.where, in_range, stored).select("date").distinct()
+    located = ev.located_events(raw).select("date").distinct()
+    clear_dates(layer, path, [r["date"] for r in days.join(located, "date", "left_anti").collect()])
 
 
 def geo_events_layer(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from geomarts.operators import social as soc
 from geomarts.plans import common
 from geomarts.sources.events import narrow_events
 from geomarts.sources.layout import ensure_checkpoint_dir
-from geomarts.sources.sinks import write_snapshot
 
 MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
@@ -117,7 +116,7 @@ def friend_recommendation_mart(
 
     fields = ("message_id", "message_from", "message_to", "datetime", "message_ts", "user", "subscription_channel")
     narrow = narrow_events(common.events(spark, data_dir), fields)
-    return common.publish(spark, narrow, build, path, write_snapshot)
+    return common.publish(spark, narrow, build, path)
 
 
 def friend_recommendations_cross_zone(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -20,7 +20,8 @@ SELECT u1, u2 FROM contacts"""
 CONTACT_DEGREE_SQL = "WITH " + RAW + """,
 dm AS (SELECT message_id, message_from AS src, message_to AS dst FROM raw
        WHERE event_type = 'message' AND message_from IS NOT NULL AND message_to IS NOT NULL),
-counted AS (SELECT DISTINCT message_id, src, dst FROM dm WHERE message_id IS NOT NULL
+counted AS (SELECT DISTINCT ON (message_id) message_id, src, dst FROM
+              (SELECT * FROM dm WHERE message_id IS NOT NULL ORDER BY message_id, src, dst)
             UNION ALL SELECT message_id, src, dst FROM dm WHERE message_id IS NULL),
 ends AS (SELECT src AS u, dst AS other, 1 AS s, 0 AS r FROM counted
          UNION ALL SELECT dst, src, 0, 1 FROM counted)

@@ -11,7 +11,6 @@ from geomarts.operators import events as ev
 from geomarts.operators import mobility as mob
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
-from geomarts.sources.sinks import write_snapshot
 
 
 def _msgs(spark: SparkSession, data_dir: str, last_date=None) -> DataFrame:
@@ -83,7 +82,7 @@ def user_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
     success, so a rerun after a failed attempt leaves the same table.
     """
     path = path or common.output_path(spark, data_dir, "user_mart")
-    return common.publish(spark, _msgs(spark, data_dir), build_user_mart, path, write_snapshot)
+    return common.publish(spark, _msgs(spark, data_dir), build_user_mart, path)
 
 
 def default_cutoff(spark: SparkSession, data_dir: str) -> dt.date:
@@ -105,7 +104,7 @@ def user_mart_as_of(spark: SparkSession, data_dir: str, cutoff=None, path: str |
         cutoff = dt.date.fromisoformat(cutoff)
     base = path or common.output_path(spark, data_dir, "user_mart_as_of")
     target = f"{base}/cutoff={cutoff.isoformat()}"
-    return common.publish(spark, _msgs(spark, data_dir, last_date=cutoff), build_user_mart, target, write_snapshot)
+    return common.publish(spark, _msgs(spark, data_dir, last_date=cutoff), build_user_mart, target)
 
 
 def monthly_home_city_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from geomarts.operators import activity as act
 from geomarts.operators import events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
-from geomarts.sources.sinks import write_snapshot
 
 
 def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def build_zone_mart(geo: DataFrame, week_year: str = "calendar", include_silent:
 def zone_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the zone mart, replace the stored snapshot whole, and return it."""
     path = path or common.output_path(spark, data_dir, "zone_mart")
-    return common.publish(spark, _geo(spark, data_dir), build_zone_mart, path, write_snapshot)
+    return common.publish(spark, _geo(spark, data_dir), build_zone_mart, path)
 
 
 def zone_mart_iso_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

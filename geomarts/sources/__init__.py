@@ -3,12 +3,14 @@
 from geomarts.sources.cities import read_city_centres, read_city_time_zones, zone_dimension
 from geomarts.sources.events import EVENT_SCHEMA, flatten_events, read_social_events
 from geomarts.sources.layout import table_path, work_dir
-from geomarts.sources.sinks import overwrite_dates, write_snapshot
+from geomarts.sources.sinks import clear_dates, overwrite_dates, read_snapshot, write_snapshot
 
 __all__ = [
     "EVENT_SCHEMA",
     "flatten_events",
+    "clear_dates",
     "overwrite_dates",
+    "read_snapshot",
     "read_city_centres",
     "read_city_time_zones",
     "read_social_events",

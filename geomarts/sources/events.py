@@ -34,23 +34,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# Columns of the flattened log, in order; the payload's ``user`` is renamed.
-FLAT_COLUMNS = [
-    "event_type",
-    "message_id",
-    "message_from",
-    "message_to",
-    "message",
-    "datetime",
-    "message_ts",
-    "reaction_from",
-    "subscriber",
-    "subscription_channel",
-    "lat",
-    "lon",
-    "date",
-]
-
 
 def _as_date(value) -> dt.date | None:
     if value is None or isinstance(value, dt.date):

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` as Parquet.
+    """Make ``df`` the table at ``path``, to be read with :func:`read_snapshot`.
 
-    Spark's file committer writes the files of a job into a staging area and
-    publishes them only when the job succeeds, so a failed attempt leaves the
-    old snapshot readable and a rerun writes the same table.
+    Every snapshot is written to a folder of its own, and its name is added to the
+    small table ``published`` only when it is complete. Until then, and if the write
+    fails, readers keep the snapshot before. Old snapshots stay until they are pruned.
     """
-    df.write.mode("overwrite").parquet(path)
+    name = f"snapshot-{time.time_ns():020d}"
+    df.write.parquet(f"{path}/{name}")
+    df.sparkSession.range(1).select(F.lit(name).alias("name")).coalesce(1).write.mode("append").parquet(f"{path}/published")
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete snapshot of the table at ``path``."""
+    name = spark.read.schema("name string").parquet(f"{path}/published").agg(F.max("name")).first()[0]
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def clear_dates(rows: DataFrame, path: str, dates: list, partition_col: str = "date") -> None:
+    """Leave no rows for ``dates`` in a table partitioned by date; ``rows`` gives the columns."""
+    for day in dates:
+        rows.drop(partition_col).where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
 
 
 def overwrite_dates(df: DataFrame, path: str, partition_col: str = "date") -> None:

@@ -19,3 +19,12 @@ def test_refresh_marts_equals_separate_jobs(spark, data_root, scratch):
     for got, want in pairs:
         a, b = compare.spark_rows(got), compare.spark_rows(want)
         assert a == b, compare.diff(a, b)
+
+
+def test_refresh_summary_counts_stored_tables(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    found = {r.table_name: r for r in daily_jobs.refresh_summary(spark, d, f"{scratch}/daily").collect()}
+    assert set(found) == {"geo_events", "user_mart", "zone_mart", "friend_recommendation_mart"}
+    assert found["user_mart"].row_count == found["user_mart"].user_count and found["user_mart"].zone_count is None
+    assert found["zone_mart"].user_count is None and found["zone_mart"].row_count > 0
+    assert found["geo_events"].row_count == layer_jobs.geo_events_layer(spark, d, path=f"{scratch}/layer").count()

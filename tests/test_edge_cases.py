@@ -26,15 +26,22 @@ def test_haversine_known_distances(spark):
     assert got[2] is None
 
 
-@pytest.mark.parametrize("method", ["vectorized", "expressions"])
-def test_equidistant_zones_go_to_lower_id(spark, method):
+def test_many_zones_at_one_centre_go_to_the_lowest_id(spark):
+    rows = [(i, f"Z{i}", 50.0 + i, 10.0, None) for i in range(1, 36)] + [(i, f"Z{i}", 1.0, 2.0, None) for i in (44, 41, 40, 43, 42)]
+    point = spark.createDataFrame([(1.1, 2.1), (1.0, 2.0)], "lat double, lon double")
+    assert [r.zone_id for r in nearest_zone(point, zones(spark, rows)).collect()] == [40, 40]
+    two = nearest_two_zones(point, zones(spark, rows + [(i, "far", -60.0, float(i % 180), None) for i in range(100, 700)])).collect()
+    assert [(r.zone_id, r.runner_up_zone_id) for r in two] == [(40, 41), (40, 41)]
+
+
+def test_equidistant_zones_go_to_lower_id(spark):
     z = zones(spark, [(2, "East", 0.0, 1.0, None), (1, "West", 0.0, -1.0, None)])
     pts = spark.createDataFrame([(0.0, 0.0)], "lat double, lon double")
-    row = nearest_zone(pts, z, method=method).first()
+    row = nearest_zone(pts, z).first()
     assert row["zone_id"] == 1
 
 
-def test_geotag_methods_agree_and_grid_fallback_is_exact(spark):
+def test_grid_search_of_many_zones_is_exact(spark):
     import random
 
     rnd = random.Random(7)
@@ -43,9 +50,8 @@ def test_geotag_methods_agree_and_grid_fallback_is_exact(spark):
     prow = [(rnd.uniform(-60, 10), rnd.uniform(90, 180)) for _ in range(400)] + [(0.0, 0.0), (-89.9, 10.0), (10.0, -179.9)]
     pts = spark.createDataFrame(prow, "lat double, lon double")
     a = sorted((r.lat, r.lon, r.zone_id, round(r.distance_km, 6)) for r in nearest_zone(pts, z).collect())
-    b = sorted((r.lat, r.lon, r.zone_id, round(r.distance_km, 6)) for r in nearest_zone(pts, z, method="expressions").collect())
     c = sorted((r.lat, r.lon, r.zone_id, round(r.distance_km, 6)) for r in nearest_zone(pts, z, max_inline_zones=5).collect())
-    assert a == b == c
+    assert a == c
 
 
 def test_runner_up_with_single_zone_is_null(spark):
@@ -264,3 +270,9 @@ def test_empty_input_gives_empty_marts_with_schema(spark):
     assert um.count() == 0
     assert um.columns == ["user_id", "act_city", "act_timezone", "home_city", "travel_count", "travel_array", "local_time"]
     assert activity.zone_mart(ev.geotagged_events(raw, z)).count() == 0
+
+
+def test_copies_of_a_message_from_two_senders_count_once(spark):
+    rows = [msg(i, a, None, None, "2024-01-01", to=b) for i, a, b in ((1, 10, 20), (1, 11, 20), (None, 11, 12))]
+    found = {r.user_id: (r.contacts, r.sent, r.received) for r in social.contact_degree(events(spark, rows)).collect()}
+    assert found == {"10": (1, 1, 0), "20": (1, 0, 1), "11": (1, 1, 0), "12": (1, 0, 1)}

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 import compare
 from geomarts.operators import events as ev
 from geomarts.plans import common, layer_jobs, social_jobs
 from geomarts.sources.events import read_social_events
-from geomarts.sources.sinks import overwrite_dates, write_snapshot
+from geomarts.sources.sinks import overwrite_dates, read_snapshot, write_snapshot
 
 
 def _files(path: str) -> dict:
@@ -27,7 +29,29 @@ def test_snapshot_round_trip_and_rewrite(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
     write_snapshot(df, f"{scratch}/t")
     write_snapshot(df, f"{scratch}/t")
-    assert sorted(spark.read.parquet(f"{scratch}/t").collect()) == sorted(df.collect())
+    assert sorted(read_snapshot(spark, f"{scratch}/t").collect()) == sorted(df.collect())
+
+
+def test_failed_snapshot_leaves_the_one_before(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
+    write_snapshot(df, f"{scratch}/t")
+    with pytest.raises(Exception, match="stop here"):
+        write_snapshot(df.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("stop here"))).otherwise("b")), f"{scratch}/t")
+    assert sorted(read_snapshot(spark, f"{scratch}/t").collect()) == sorted(df.collect())
+
+
+def test_date_without_located_events_is_emptied(spark, data_root, scratch):
+    """The second folder is a copy of the log in which one day has lost its coordinates."""
+    d, changed, path = f"{data_root}/sf0.001", f"{scratch}/changed", f"{scratch}/layer"
+    day = common.latest_date(spark, d)
+    layer_jobs.write_geo_events(spark, d, path)
+    kept = spark.read.parquet(path).where(F.col("date") != day).count()
+    for name in ("city_centres", "city_time_zones"):
+        spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{changed}/{name}.parquet")
+    log = spark.read.parquet(f"{d}/social_events.parquet")
+    log.withColumn("lat", F.when(F.col("date") != day, F.col("lat"))).write.parquet(f"{changed}/social_events.parquet")
+    assert layer_jobs.rerun_date(spark, changed, path, day).count() == 0
+    assert spark.read.parquet(path).count() == kept
 
 
 def test_date_rerun_leaves_other_dates_untouched(spark, data_root, scratch):

@@ -22,6 +22,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
+def key_of(*columns: Column) -> Column:
+    """One text that is equal just where all ``columns`` are, nulls included.
+
+    Rows joined by it lie together for a following grouping, so a table of long texts is shuffled once.
+    """
+    return F.concat_ws(" ", *(F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("null")) for c in columns))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder that does not exist yet, on the session's shared storage."""
     return f"{work_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"

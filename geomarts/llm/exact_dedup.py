@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomarts.llm.common import new_folder, read_table, stored
+from geomarts.llm.common import key_of, new_folder, read_table, stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -124,10 +124,9 @@ def regrouped(docs: DataFrame, found: DataFrame, clashes: DataFrame, id_col: str
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    kept = mark_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_digest_of", sha256(F.col(text_col)))
-    joined = marked.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest_of") == F.col("_digest")), "left_semi")
-    return joined.dropDuplicates([id_col, "_digest_of"]).select(*docs.columns)
+    kept = mark_duplicates(docs, id_col, text_col).where("kept").select(key_of(F.col("doc_id"), F.col("digest")).alias("_row"))
+    keyed = docs.withColumn("_row", key_of(F.col(id_col), sha256(F.col(text_col))))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm.common import read_table, stored
+from geomarts.llm.common import key_of, read_table, stored
 from geomarts.operators.social import connected_components
 
 BLOCKS = 4
@@ -203,11 +203,11 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: st
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat this id with the same text all belong to it; one of them stays.
+    Of rows that repeat this id, one stays.
     """
     found = near_duplicates(docs, width, radius, id_col, text_col)
-    first = found.groupBy("component_id").agg(F.min("doc_id").alias("_id")).select("_id")
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    first = found.groupBy("component_id").agg(F.min("doc_id").alias("_id")).select(key_of(F.col("_id")).alias("_row"))
+    return docs.withColumn("_row", key_of(F.col(id_col))).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,13 @@ def latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session beside ``spark`` whose streams keep their state in RocksDB."""
+    """A session beside ``spark`` whose streams keep their state in RocksDB.
+
+    Each partition has a store of its own, which would reserve several megabytes before it holds a row.
+    """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     return session
 

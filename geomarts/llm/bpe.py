@@ -4,11 +4,13 @@ For each new word a greedy longest match proposes tokens. A token sequence is wh
 the merges give if and only if each token is what its own characters merge to and no
 merge crosses the border of two neighbours before both are complete. The first is
 known for the vocabulary; the second is tested for all neighbours of many words at
-once in numpy. Words that fail go through the merges one by one.
+once in numpy. Only words that fail go through the merges, side by side, each in its
+own order.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice, pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +36,14 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Words of plain Latin letters (all but U+0130, whose lower case is two characters), ASCII digits and signs.
 _LATIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
 #: Their pieces in lower case: contractions, letters, single digits, the rest.
-_LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+")
+_LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^\na-z0-9\u00df-\u00f6\u00f8-\u024f]+")
 
 #: White-space separated words whose tokens a worker remembers, and the longest to remember.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 60
-#: Characters up to which a piece is merged in a plain list; a longer one uses a heap.
-SHORT = 64
+#: Lengths up to which pieces are merged side by side in one table; a longer one is merged by itself with a heap.
+WIDTHS = (8, 16, 32, 64)
+#: Stands for the end of a piece; no piece has it.
+END = "\n"
 #: Characters of text that are encoded together.
 TEXT_AT_ONCE = 1_000_000
 
@@ -48,12 +53,12 @@ class Merges:
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str):
         self.vocab, self.suffix = vocab, suffix
-        self.longest = max(map(len, vocab))
         n = max(vocab.values()) + 1
         left, right = np.full(n, -1, np.int64), np.full(n, -1, np.int64)
         self.formed = np.full(n, -1, np.int64)
         self.merge: dict[int, int] = {}
         self.made = [vocab[a + b] for a, b in merges]
+        self.made_by = np.array(self.made, np.int64)
         for rank, ((a, b), made) in enumerate(zip(merges, self.made, strict=True)):
             self.merge[vocab[a] << 32 | vocab[b]] = rank
             left[made], right[made], self.formed[made] = vocab[a], vocab[b], rank
@@ -61,11 +66,19 @@ class Merges:
         keys = np.array(list(self.merge), np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.array(list(self.merge.values()), np.int64)[order]
-        # For each start of three characters, the lengths of the tokens that have it, longest first.
-        lengths: dict[str, set[int]] = {}
-        for token in vocab:
-            lengths.setdefault(token[:3], {1, 2}).add(len(token))
-        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
+        # Tokens as they stand in a text whose pieces end with END, and their lengths there.
+        self.matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.sizes = np.zeros(n, np.int64)
+        for token, i in vocab.items():
+            stem = token.removesuffix(suffix)
+            written = stem + END if stem and stem != token else token
+            self.matcher.add_word(written, i)
+            self.sizes[i] = len(written)
+        self.matcher.make_automaton()
+        letters = {c for token in vocab for c in token}
+        self.inner, self.final = (np.full(ord(max(letters)) + 2, -1, np.int64) for _ in range(2))
+        for c in letters:
+            self.inner[ord(c)], self.final[ord(c)] = vocab.get(c, -1), vocab.get(c + suffix, -1)
         self.whole = self._whole_tokens()
 
     def _whole_tokens(self) -> np.ndarray:
@@ -111,35 +124,23 @@ class Merges:
             going = going[more]
         return fits
 
-    def propose(self, piece: str) -> list[int]:
-        """Tokens of a piece by greedy longest match, the word end counting as part of its last character."""
-        vocab, n, at, out = self.vocab, len(piece), 0, []
-        while n - at > self.longest or (token := vocab.get(piece[at:] + self.suffix)) is None:
-            for size in self.lengths.get(piece[at : at + 3], (2, 1)):
-                if at + size < n and (token := vocab.get(piece[at : at + size])) is not None:
-                    break
-            else:
-                return []
-            out.append(token)
-            at += size
-        out.append(token)
-        return out
+    def propose(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Greedy longest matches in all pieces: the tokens, the piece of each, and which pieces they don't cover.
+
+        The end of a piece counts as part of its last character.
+        """
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+        matches = self.matcher.iter_long(END.join([*pieces, ""]))
+        ends, tokens = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        of = np.searchsorted(np.cumsum(sizes), ends, side="right")
+        covered = np.bincount(of, self.sizes[tokens], len(pieces))
+        return tokens, of, covered != (sizes if self.suffix else sizes - 1)
 
     def merged(self, piece: str) -> list[int]:
         """Tokens of a piece by applying the merges in order of rank, leftmost first."""
         ids = [t for c in [*piece[:-1], piece[-1] + self.suffix] if (t := self.vocab.get(c)) is not None]
         n, rank_of, none = len(ids), self.merge.get, len(self.made)
         ranks = [rank_of(a << 32 | b, none) for a, b in pairwise(ids)]
-        if n <= SHORT:
-            while ranks and (rank := min(ranks)) < none:
-                i = ranks.index(rank)
-                made = ids[i] = self.made[rank]
-                del ids[i + 1], ranks[i]
-                if i:
-                    ranks[i - 1] = rank_of(ids[i - 1] << 32 | made, none)
-                if i < len(ranks):
-                    ranks[i] = rank_of(made << 32 | ids[i + 1], none)
-            return ids
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         heap = [(rank, i) for i, rank in enumerate(ranks) if rank < none]
         heapq.heapify(heap)
@@ -158,19 +159,62 @@ class Merges:
                 heapq.heappush(heap, (new, before[i]))
         return [t for t in ids if t >= 0]
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], int]:
-        """The tokens of each piece, and how many pieces had to be merged one by one."""
-        proposed = [self.propose(p) for p in pieces]
-        sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        flat = np.fromiter(chain.from_iterable(proposed), np.int64, int(sizes.sum()))
-        of = np.repeat(np.arange(len(proposed)), sizes)
-        failed = sizes == 0
+    def merged_together(self, pieces: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`merged`, for pieces of up to ``width`` characters: all tokens, and how many each piece has.
+
+        Each piece is a row. A step makes the next merge of every row that has one left.
+        The last column stands for what lies before and after a piece and matches nothing.
+        """
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32).astype(np.int64)
+        codes = np.minimum(codes, len(self.inner) - 1)
+        found, last = self.inner[codes], np.cumsum(sizes) - 1
+        found[last] = self.final[codes[last]]
+        of = np.repeat(np.arange(len(pieces)), sizes)[found >= 0]
+        found = found[found >= 0]
+        sizes = np.bincount(of, minlength=len(pieces))
+        column = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+        none = np.iinfo(np.int64).max
+        ids = np.full((len(pieces), width + 1), -1, np.int64)
+        ids[of, column] = found
+        ranks = np.full(ids.shape, none)
+        ranks[of, column] = self.rank(found, ids[of, column + 1])
+        after = np.tile(np.minimum(np.arange(1, width + 2), width), (len(pieces), 1))
+        before = np.tile(np.arange(-1, width) % (width + 1), (len(pieces), 1))
+        rows = np.arange(len(pieces))
+        while len(rows):
+            at = ranks[rows].argmin(axis=1)
+            rank = ranks[rows, at]
+            rows, at, rank = rows[rank < none], at[rank < none], rank[rank < none]
+            made, gone = self.made_by[rank], after[rows, at]
+            following, previous = after[rows, gone], before[rows, at]
+            ids[rows, at], ids[rows, gone], ranks[rows, gone] = made, -1, none
+            after[rows, at], before[rows, following] = following, at
+            ranks[rows, at] = self.rank(made, ids[rows, following])
+            ranks[rows, previous] = self.rank(ids[rows, previous], made)
+        return ids[ids >= 0], (ids >= 0).sum(axis=1)
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+        """The tokens of all pieces, how many each piece has, and how many pieces had to be merged."""
+        flat, of, failed = self.propose(pieces)
         failed[of[~self.whole[flat]]] = True
-        inside = np.flatnonzero(of[1:] == of[:-1])
+        inside = np.flatnonzero((of[1:] == of[:-1]) & ~failed[of[1:]])
         failed[of[inside[~self.fit(flat[inside], flat[inside + 1])]]] = True
-        for i in np.flatnonzero(failed):
-            proposed[i] = self.merged(pieces[i])
-        return proposed, int(failed.sum())
+        right = ~failed[of]
+        tokens, owners = [flat[right]], [of[right]]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        for shortest, width in pairwise((-1, *WIDTHS)):
+            some = np.flatnonzero(failed & (sizes > shortest) & (sizes <= width))
+            found, counts = self.merged_together([pieces[i] for i in some], width)
+            tokens.append(found)
+            owners.append(np.repeat(some, counts))
+        for i in np.flatnonzero(failed & (sizes > WIDTHS[-1])):
+            tokens.append(np.array(self.merged(pieces[i]), np.int64))
+            owners.append(np.full(len(tokens[-1]), i))
+        owner = np.concatenate(owners)
+        ids = np.concatenate(tokens)[np.argsort(owner, kind="stable")]
+        return ids.astype(np.int32), np.bincount(owner, minlength=len(pieces)), int(failed.sum())
 
 
 class WordEncoder:
@@ -189,15 +233,13 @@ class WordEncoder:
         for token, i in chain(model["vocab"].items(), self.added.items()):
             names[i] = token
         self.names = np.array(names, object)
+        self.numbers = np.array([str(i) for i in range(len(names))], object)
         # The vocabulary writes each byte of UTF-8 as one character.
         self.letters = {c: "".join(p for p, _ in self.split(chr(c))) for c in range(0xC0, 0x250)}
         self.known: dict[str, bytes] = {}
 
     def pieces(self, word: str) -> list[str | int]:
         """What is encoded on its own in a word: pieces in the vocabulary's alphabet, and ids of added tokens."""
-        if _LATIN.fullmatch(word) and "<|" not in word:
-            found = _LATIN_PIECES.findall(word.lower())
-            return found if word.isascii() else [p.translate(self.letters) for p in found]
         out: list[str | int] = []
         for part in self.at_added.split(word) if self.at_added else [word]:
             if part in self.added:
@@ -206,13 +248,27 @@ class WordEncoder:
                 out += [p for p, _ in self.split(self.normalize(part))]
         return out
 
+    def learn_latin(self, words: list[str]) -> dict[str, bytes]:
+        """As :meth:`learn`, for words of plain Latin letters; their pieces cover them whole."""
+        pieces = _LATIN_PIECES.findall(END.join(words).lower())
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        piece_ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        ids, counts, _ = self.merges.encode([p if p.isascii() else p.translate(self.letters) for p in pieces])
+        ends = 4 * np.cumsum(counts)[np.searchsorted(piece_ends, word_ends)]
+        coded = ids.tobytes()
+        return {w: coded[a:b] for w, (a, b) in zip(words, pairwise([0, *ends.tolist()]), strict=True)}
+
     def learn(self, words: set[str]) -> dict[str, bytes]:
         """The tokens of new words, as the bytes of 32-bit integers."""
-        split = [self.pieces(w) for w in words]
+        latin = [w for w in words if _LATIN.fullmatch(w) and "<|" not in w]
+        known = self.learn_latin(latin) if latin else {}
+        others = list(words.difference(known))
+        split = [self.pieces(w) for w in others]
         pieces = list({p for parts in split for p in parts if isinstance(p, str)})
-        tokens = {p: array("i", ids).tobytes() for p, ids in zip(pieces, self.merges.encode(pieces)[0], strict=True)}
+        ids, counts, _ = self.merges.encode(pieces)
+        tokens = {p: found.tobytes() for p, found in zip(pieces, np.split(ids, np.cumsum(counts)[:-1]), strict=bool(pieces))}
         tokens |= {i: array("i", [i]).tobytes() for i in self.added.values()}
-        return {w: b"".join([tokens[p] for p in parts]) for w, parts in zip(words, split, strict=True)}
+        return known | {w: b"".join([tokens[p] for p in parts]) for w, parts in zip(others, split, strict=True)}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -240,7 +296,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _in_turns(texts: list[str]) -> Iterator[list[str]]:
+def _in_turns(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """The texts in lists of about :data:`TEXT_AT_ONCE` characters; none is cut."""
     turn, size = [], 0
     for text in texts:
@@ -264,12 +320,13 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", to: str
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         coder = encoder(tokenizer_path)
-        coded = [ids for turn in _in_turns(texts.to_pylist()) for ids in coder.encode(turn)]
+        coded = [ids for turn in _in_turns(t.as_py() for t in texts) for ids in coder.encode(turn)]
         ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
         values = np.concatenate(coded) if coded else np.array([], np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
 
-    return docs.withColumn(to, ids(F.col(text_col)))
+    # Spark would encode again for each use of a deterministic function's result.
+    return docs.withColumn(to, ids.asNondeterministic()(F.col(text_col)))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -290,13 +347,31 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text", to: str = "trip") -> DataFrame:
+    """``docs`` with digests of each text's token ids and of the text they decode to, in a struct column ``to``.
+
+    Its fields are ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined by one space)
+    and ``decoded_sha256``. Encoding and decoding go as in :func:`encode` and
+    :func:`decode`, but a task holds the tokens of few texts at a time and returns none.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        coder = encoder(tokenizer_path)
+        coded = (ids for turn in _in_turns(t.as_py() for t in texts) for ids in coder.encode(turn))
+        rows = [(len(ids), _sha256(" ".join(coder.numbers[ids].tolist())), _sha256(coder.decode(ids))) for ids in coded]
+        counts, of_ids, of_texts = zip(*rows, strict=True) if rows else ((), (), ())
+        columns = [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.withColumn(to, digests.asNondeterministic()(F.col(text_col)))
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to, to compare tokenizer versions."""
-    path = tokenizer_file()
-    ids = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return decode(ids, path).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, tokenizer_file()).select("doc_id", "trip.*")

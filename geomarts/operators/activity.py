@@ -170,3 +170,31 @@ def rolling_active_users(msgs: DataFrame, days: int = 28) -> DataFrame:
         F.col("active_users").cast("bigint").alias("active_users"),
         F.col("messages_in_window").cast("bigint").alias("messages_in_window"),
     )
+
+
+def retention_cohorts(msgs: DataFrame, last_month: str) -> DataFrame:
+    """How many users who first appeared in a zone in one month still send messages in later ones.
+
+    A cohort is the zone and month of a user's first message. It has a row for every
+    month up to ``last_month`` (``yyyy-MM``), 0 where none of its users was active.
+    Messages merge to one row per user and month before anything is ordered.
+    """
+    order = F.struct("date", "event_time", "message_id", "zone_id", "lat", "lon")
+    months = msgs.groupBy("user_id", month_label(F.col("date")).alias("month")).agg(F.min_by("zone_id", order).alias("zone_id"))
+    by_month = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = lambda month: F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    active = months.select(
+        F.first("zone_id").over(by_month).alias("zone_id"), F.first("month").over(by_month).alias("cohort_month"), "month"
+    ).withColumn("months_later", number(F.col("month")) - number(F.col("cohort_month")))
+    counts = active.groupBy("zone_id", "cohort_month", "months_later").agg(F.count(F.lit(1)).alias("users"))
+    cohorts = counts.groupBy("zone_id", "cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("months_later", "users"))).alias("_users")
+    )
+    span = F.sequence(F.lit(0), number(F.lit(last_month)) - number(F.col("cohort_month")))
+    return cohorts.withColumn("months_later", F.explode(span)).select(
+        "zone_id",
+        "cohort_month",
+        "months_later",
+        F.try_element_at("_users", F.lit(0)).alias("cohort_users"),
+        F.coalesce(F.try_element_at("_users", F.col("months_later")), F.lit(0).cast("bigint")).alias("active_users"),
+    )

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.geo import haversine_km
+
 LONG_STAY_DAYS = 27
 
 # The zone's clock is used for local times; a zone without a time zone has none.
@@ -346,3 +348,40 @@ def city_transitions(stays_df: DataFrame) -> DataFrame:
         .groupBy(F.date_format("trip_start", "yyyy-MM").alias("month"), "from_city", "to_city")
         .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users"))
     )
+
+
+def implausible_moves(msgs: DataFrame, max_speed: float = 1000.0, min_distance: float = 1.0) -> DataFrame:
+    """Consecutive messages of a user too far apart (km) for the time between them (at ``max_speed`` km/h).
+
+    Messages follow each other by event time, then message id (NULL first), ``lat``
+    and ``lon``; those without a user or time are left out. Each hour of a user is
+    ordered by itself. Then only the first and last message of every hour are ordered
+    per user, so an account that sends a large share of all messages is spread.
+    """
+    order = ["event_time", "message_id", "lat", "lon"]
+    hour = F.substring(F.col("event_time").cast("string"), 1, 13)
+    rows = msgs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_id", F.struct(*order, "zone_id").alias("here"), *order, hour.alias("_hour")
+    )
+    within = Window.partitionBy("user_id", "_hour").orderBy(*order)
+    rows = rows.withColumn("_next", F.lead("here").over(within)).withColumn("_first", F.row_number().over(within) == 1)
+    # The rows at the ends of hours share the NULL key; equal rows keep their hour's last one last.
+    inner = F.when(~F.col("_first") & F.col("_next").isNotNull(), F.col("_hour"))
+    across = Window.partitionBy("user_id", inner).orderBy(*order, F.col("_next").isNotNull().desc())
+    moves = rows.withColumn("there", F.coalesce("_next", F.lead("here").over(across))).where(F.col("there").isNotNull())
+    distance = haversine_km(F.col("here.lat"), F.col("here.lon"), F.col("there.lat"), F.col("there.lon"))
+    least_time = F.make_dt_interval(secs=(F.col("distance_km") / F.lit(max_speed) * 3600).cast("decimal(18,6)"))
+    return (
+        moves.withColumn("distance_km", distance)
+        .where((F.col("distance_km") > min_distance) & (F.col("there.event_time") - F.col("here.event_time") < least_time))
+        .select(
+            "user_id",
+            F.col("here.message_id").alias("from_message_id"),
+            F.col("there.message_id").alias("to_message_id"),
+            F.col("here.event_time").alias("from_time"),
+            F.col("there.event_time").alias("to_time"),
+            F.col("here.zone_id").alias("from_zone_id"),
+            F.col("there.zone_id").alias("to_zone_id"),
+            "distance_km",
+        )
+    )

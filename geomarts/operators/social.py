@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -306,3 +306,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("v").alias("user_id"), F.col("label").alias("component_id"), "component_size"
     )
+
+
+def channel_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
+    """For each user the ``k`` channels that most of their contacts subscribe to and they don't.
+
+    Contacts exchanged a direct message; ties go to the lower channel id. Columns:
+    ``user_id, rank, subscription_channel, contacts``.
+    """
+    subs = events.where(
+        (F.col("event_type") == "subscription")
+        & F.col("event.user").isNotNull()
+        & F.col("event.subscription_channel").isNotNull()
+    ).select(F.col("event.user").alias("user_id"), F.col("event.subscription_channel").alias("subscription_channel")).distinct()
+    contacts = contact_edges(events).where(F.col("u1") != F.col("u2"))
+    found = contacts.join(subs.withColumnRenamed("user_id", "u2"), "u2").groupBy(F.col("u1").alias("user_id"), "subscription_channel")
+    fresh = found.agg(F.count(F.lit(1)).alias("contacts")).join(subs, ["user_id", "subscription_channel"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.col("contacts").desc(), "subscription_channel")
+    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "subscription_channel", "contacts")

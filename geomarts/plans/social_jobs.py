@@ -164,3 +164,8 @@ def nearest_recommendations_per_user(spark: SparkSession, data_dir: str, k: int
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "partner_id", "distance_km")
     )
+
+
+def channel_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` channels most subscribed among their contacts and not yet their own."""
+    return soc.channel_recommendations(common.events(spark, data_dir), k)

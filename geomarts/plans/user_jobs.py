@@ -241,3 +241,8 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def implausible_moves(spark: SparkSession, data_dir: str, max_speed: float = 1000.0, min_distance: float = 1.0) -> DataFrame:
+    """Consecutive messages of a user too far apart for the time between them: spoofed, shared or broken positions."""
+    return mob.implausible_moves(_msgs(spark, data_dir), max_speed, min_distance)

@@ -141,3 +141,9 @@ def top_channels_per_zone(spark: SparkSession, data_dir: str, k: int = 10) -> Da
         "zone_id", "rank", "subscription_channel", "subscribers"
     )
 
+
+
+def zone_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by zone and month of their first message, and how many are active in each later month."""
+    last = common.latest_date(spark, data_dir)
+    return act.retention_cohorts(_msgs(spark, data_dir, require_sender=True), f"{last:%Y-%m}" if last else "0001-01")

@@ -1,40 +1,68 @@
 """Incremental maintenance of the user and zone marts, batch by batch.
 
 Input arrives as successive batches of partition dates (a batch may also carry
-late rows for earlier dates). Each batch's geotagged rows are stored under
-their batch number, so a rerun or a resumed failed batch overwrites exactly
-what it wrote before. Only the mart rows the batch can change are
-recomputed, from the full stored history of the affected keys, and written
-back into their partitions; every other partition is left as it is.
+late rows for earlier dates). Each batch is geotagged once and stored under its
+batch id, so a rerun replaces exactly what it stored before. Only the mart rows that
+the batch can change are recomputed, from the stored history of the affected users,
+weeks and months. A stop at any point leaves the marts as they were, and a rerun of
+the batch completes it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.periods import month_label, week_label
-from geomarts.operators import activity, events as ev, mobility
+from geomarts.operators import activity, events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
 from geomarts.plans.user_jobs import build_user_mart
-from geomarts.streaming.merge import replace_partitions
+from geomarts.sources.parts import read_parts, write_parts
 
 USER_MART_COLUMNS = ["user_id", "act_city", "act_timezone", "home_city", "travel_count", "travel_array", "local_time"]
 ZONE_MART_COLUMNS = [
     "week", "zone_id", "week_message", "week_reaction", "week_subscription", "week_user", "month",
     "month_message", "month_reaction", "month_subscription", "month_user",
 ]
+USER_MART_SCHEMA = (
+    "user_id string, act_city string, act_timezone string, home_city string, travel_count bigint, "
+    "travel_array array<string>, local_time timestamp_ntz, bucket bigint"
+)
+ZONE_MART_SCHEMA = (
+    "week string, zone_id int, week_message bigint, week_reaction bigint, week_subscription bigint, week_user bigint, "
+    "month string, month_message bigint, month_reaction bigint, month_subscription bigint, month_user bigint"
+)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _store(tagged: DataFrame, path: str, batch_id, history_batches: list | None) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's geotagged rows; the history without and with them.
+
+    ``history_batches`` limits the history to those batch ids (the batches of the
+    current plan, so stored batches of another batching are never mixed in).
+    """
+    spark = tagged.sparkSession
+    rows = tagged.withColumn("batch", F.lit(str(batch_id)))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    version = time.time_ns()
+    write_parts(rows, spark.range(1).select(F.lit(str(batch_id)).alias("batch")), path, "batch", version)
+
+    def history(before: int | None) -> DataFrame:
+        stored = read_parts(spark, path, schema, "batch", before)
+        if history_batches is not None:
+            stored = stored.where(F.col("batch").isin([str(b) for b in history_batches]))
+        return stored
+
+    return history(version), history(None)
+
+
+def _all_copies(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """``messages`` with every stored copy of their ids, whoever sent it."""
+    ids = messages.select("message_id").where(F.col("message_id").isNotNull()).distinct()
+    return history.join(ids, "message_id", "left_semi").unionByName(messages.where(F.col("message_id").isNull()))
 
 
 def merge_user_batch(
@@ -49,37 +77,29 @@ def merge_user_batch(
 ) -> None:
     """Fold one batch of raw events into the user mart at ``mart``.
 
-    The batch's geotagged messages are stored in ``state`` by user bucket and
-    batch. The users with new messages are recomputed from their whole stored
-    history (stays span every batch); the mart is partitioned by user bucket
-    and only the buckets of those users are rewritten, other users' rows
-    unchanged. ``history_batches`` limits the history read to those batch ids
-    (the batches of the current plan, so stored batches of another batching
-    are never mixed in); by default all stored batches are read.
+    Recomputed are the users with messages in the batch, or in what the batch held
+    before a rerun, and those who sent another copy of one of these messages, since
+    only one copy counts. They are recomputed from their whole stored history (stays
+    span every batch); the mart is kept in ``buckets`` parts by user, and other
+    users' rows are copied unchanged. Keep the number of buckets the same for a mart.
     """
-    history_path = f"{state}/messages"
-    ubucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     tagged = nearest_zone(ev.message_points(batch, require_sender=True), zones)
-    rows = tagged.withColumn("ubucket", ubucket).withColumn("batch", F.lit(str(batch_id)))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ubucket", "batch").parquet(history_path)
-    touched = [r[0] for r in rows.select("ubucket").distinct().collect()]
-    if not touched:
-        return
-    history = spark.read.parquet(history_path).where(F.col("ubucket").isin(touched))
-    if history_batches is not None:
-        history = history.where(F.col("batch").cast("string").isin([str(b) for b in history_batches]))
-    changed = rows.select("user_id").distinct()
-    mine = history.join(changed, "user_id", "left_semi").drop("ubucket", "batch")
-    fresh = build_user_mart(ev.dedupe_messages(mine)).withColumn("bucket", ubucket)
-    stored = _read(spark, mart)
-    if stored is not None:
-        keep = stored.where(F.col("bucket").isin(touched)).join(changed, "user_id", "left_anti")
-        fresh = fresh.select(*keep.columns).unionByName(keep)
-    replace_partitions(fresh, mart, "bucket")
+    before, history = _store(tagged, f"{state}/messages", batch_id, history_batches)
+    arrived = before.unionByName(history).where(F.col("batch") == str(batch_id))
+    changed = _all_copies(before.unionByName(history), arrived).select("user_id").distinct()
+    theirs = history.join(changed, "user_id", "left_semi")
+    messages = ev.dedupe_messages(_all_copies(history, theirs).drop("batch")).join(changed, "user_id", "left_semi")
+
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
+    touched = changed.select(bucket).distinct()
+    others = read_parts(spark, mart, USER_MART_SCHEMA, "bucket").join(touched, "bucket", "left_semi").join(changed, "user_id", "left_anti")
+    fresh = build_user_mart(messages).select(*USER_MART_COLUMNS, bucket)
+    write_parts(fresh.unionByName(others), touched, mart, "bucket", time.time_ns())
 
 
-def _week_and_month(df: DataFrame, week_year: str) -> DataFrame:
-    return df.withColumn("week", week_label("date", week_year)).withColumn("month", month_label("date"))
+def read_user_mart(spark: SparkSession, mart: str) -> DataFrame:
+    """The incrementally kept user mart."""
+    return read_parts(spark, mart, USER_MART_SCHEMA, "bucket").select(*USER_MART_COLUMNS)
 
 
 def refresh_zone_batch(
@@ -92,75 +112,39 @@ def refresh_zone_batch(
     week_year: str = "calendar",
     history_batches: list | None = None,
 ) -> None:
-    """Fold one batch of raw events into the zone mart at ``mart`` (partitioned by week).
-
-    Affected weeks are those of the batch's rows, those of earlier kept copies
-    of its messages (a closer copy can move a message), and every week whose
-    month is affected. Their rows are recomputed from the stored history, with
-    messages de-duplicated over all copies of their ids, and only those week
-    partitions are replaced. ``history_batches`` limits the history to those
-    batch ids (see :func:`merge_user_batch`).
+    """Fold one batch of raw events into the zone mart at ``mart`` (kept in parts by week).
+
+    Affected weeks are those of the batch's rows, those of other copies of its messages
+    (a closer copy can move a message), and every week that shares a month with them.
+    They are recomputed from the stored history, with messages de-duplicated over
+    all copies of their ids; a week without events left is emptied.
     """
-    history_path = f"{state}/events"
     tagged = nearest_zone(ev.located_events(batch), zones)
-    rows = tagged.withColumn("batch", F.lit(str(batch_id)))
-    keep = None if history_batches is None else [str(b) for b in history_batches]
-
-    def scoped(df: DataFrame) -> DataFrame:
-        return df if keep is None else df.where(F.col("batch").cast("string").isin(keep))
-
-    prev = _read(spark, history_path)
-    if prev is not None:
-        prev = scoped(prev).where(F.col("batch").cast("string") != F.lit(str(batch_id)))
-    moved = []
-    if prev is not None:
-        ids = rows.where(F.col("message_id").isNotNull()).select("message_id").distinct()
-        old = ev.dedupe_messages(prev.join(ids, "message_id", "left_semi").drop("batch"))
-        moved = [r[0] for r in old.select("date").distinct().collect()]
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(history_path)
-    history = _week_and_month(scoped(spark.read.parquet(history_path)).drop("batch"), week_year)
-    new_dates = sorted(set(moved) | {r[0] for r in rows.select("date").distinct().collect()})
-    if not new_dates:
-        return
-    probe = _week_and_month(spark.createDataFrame([(d,) for d in new_dates], "date date"), week_year)
-    weeks = {r.week for r in probe.collect()}
-    months = {r.month for r in probe.collect()}
-    # Weeks whose rows carry an affected month also change.
-    weeks |= {r[0] for r in history.where(F.col("month").isin(sorted(months))).select("week").distinct().collect()}
-    months |= {r[0] for r in history.where(F.col("week").isin(sorted(weeks))).select("month").distinct().collect()}
-    scope = history.where(F.col("week").isin(sorted(weeks)) | F.col("month").isin(sorted(months)))
-    msgs = scope.where(F.col("event_type") == "message")
-    ids = msgs.where(F.col("message_id").isNotNull()).select("message_id").distinct()
-    all_copies = history.where(F.col("event_type") == "message").join(ids, "message_id", "left_semi")
-    winners = ev.dedupe_messages(all_copies.unionByName(msgs.where(F.col("message_id").isNull())))
-    geo = winners.unionByName(scope.where(F.col("event_type") != "message"))
-    geo = geo.where(F.col("week").isin(sorted(weeks)) | F.col("month").isin(sorted(months))).drop("week", "month")
-    out = activity.zone_mart(geo, week_year).where(F.col("week").isin(sorted(weeks)))
-    replace_partitions(out.select(*ZONE_MART_COLUMNS), mart, "week")
-    _clear_emptied_weeks(spark, mart, weeks, out)
-
-
-def _clear_emptied_weeks(spark: SparkSession, mart: str, weeks: set, out: DataFrame) -> None:
-    """A week that lost its last message keeps no stale rows: such weeks are
-    rewritten with a placeholder row that readers drop (see :func:`read_zone_mart`)."""
-    present = {r[0] for r in out.select("week").distinct().collect()}
-    stale = sorted(weeks - present)
-    stored = _read(spark, mart)
-    if not stale or stored is None:
+    before, history = _store(tagged, f"{state}/events", batch_id, history_batches)
+    arrived = before.unionByName(history).where(F.col("batch") == str(batch_id))
+    copies = _all_copies(before.unionByName(history), arrived.where(F.col("event_type") == "message"))
+    periods = [week_label("date", week_year).alias("week"), month_label("date").alias("month")]
+    new = arrived.select("date").union(copies.select("date")).distinct().select(*periods).distinct().collect()
+    stored = before.unionByName(history).select("date").distinct().select(*periods).distinct().collect()
+    # A month's totals stand in the rows of all its weeks, and a week's row may carry the totals of either of its months.
+    months = {r["month"] for r in new}
+    weeks = {r["week"] for r in new} | {r["week"] for r in stored if r["month"] in months}
+    months |= {r["month"] for r in stored if r["week"] in weeks}
+    if not weeks:
         return
-    had = [r[0] for r in stored.where(F.col("week").isin(stale)).select("week").distinct().collect()]
-    if had:
-        blank = spark.createDataFrame([(w,) for w in had], "week string").select(
-            *[F.col("week") if c == "week" else F.lit(None).alias(c) for c in ZONE_MART_COLUMNS]
-        )
-        schema = {f.name: f.dataType for f in stored.schema.fields}
-        blank = blank.select(*[F.col(c).cast(schema[c]) for c in ZONE_MART_COLUMNS])
-        replace_partitions(blank, mart, "week")
+
+    in_scope = week_label("date", week_year).isin(sorted(weeks)) | month_label("date").isin(sorted(months))
+    scope = history.where(in_scope)
+    messages = _all_copies(history, scope.where(F.col("event_type") == "message"))
+    events = ev.dedupe_messages(messages).unionByName(scope.where(F.col("event_type") != "message"))
+    out = activity.zone_mart(events.where(in_scope).drop("batch"), week_year).where(F.col("week").isin(sorted(weeks)))
+    touched = spark.createDataFrame([(w,) for w in sorted(weeks)], "week string")
+    write_parts(out.select(*ZONE_MART_COLUMNS), touched, mart, "week", time.time_ns())
 
 
 def read_zone_mart(spark: SparkSession, mart: str) -> DataFrame:
-    """The incrementally kept zone mart, without placeholder rows."""
-    return spark.read.parquet(mart).where(F.col("zone_id").isNotNull()).select(*ZONE_MART_COLUMNS)
+    """The incrementally kept zone mart."""
+    return read_parts(spark, mart, ZONE_MART_SCHEMA, "week").select(*ZONE_MART_COLUMNS)
 
 
 def date_batches(spark: SparkSession, data_dir: str, days: int = 92) -> list[tuple[dt.date, dt.date]]:
@@ -190,7 +174,7 @@ def user_mart_incremental_merge(spark: SparkSession, data_dir: str, days: int =
     for i, (lo, hi) in enumerate(batches):
         raw = common.events(spark, data_dir, lo, hi)
         merge_user_batch(spark, raw, zones, f"{base}/state", f"{base}/mart", keys[i], history_batches=keys[: i + 1])
-    return spark.read.parquet(f"{base}/mart").select(*USER_MART_COLUMNS)
+    return read_user_mart(spark, f"{base}/mart")
 
 
 def zone_mart_incremental_refresh(spark: SparkSession, data_dir: str, days: int = 183) -> DataFrame:

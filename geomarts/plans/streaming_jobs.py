@@ -8,8 +8,8 @@ event log are processed and no row is lost or repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from geomarts.operators import mobility
 from geomarts.plans import common
 from geomarts.plans.layer_jobs import LAYER_COLUMNS
 from geomarts.streaming import jobs as sj
@@ -41,15 +41,19 @@ def streaming_message_dedupe(spark: SparkSession, data_dir: str, max_files_per_t
     table, ckpt = _paths(spark, data_dir, "message_dedupe")
     stream = event_stream(spark, data_dir, max_files_per_trigger)
     run_to_end(sj.message_dedupe_stream(stream, common.zones(spark, data_dir), table, ckpt))
-    return spark.read.parquet(table).select(*sj.DEDUPE_COLUMNS)
+    return sj.read_kept_messages(spark, table)
 
 
 def streaming_last_location(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain each user's latest known position as messages arrive."""
+    """Each user's latest known position among the messages that have arrived.
+
+    The stream geotags messages and keeps one copy of each; positions are taken from
+    the kept copies, since a copy from another sender can take a user's last message away.
+    """
     table, ckpt = _paths(spark, data_dir, "last_location")
     stream = event_stream(spark, data_dir, max_files_per_trigger)
-    run_to_end(sj.last_location_stream(stream, common.zones(spark, data_dir), table, ckpt))
-    return spark.read.parquet(table).select(*sj.LAST_LOCATION_COLUMNS)
+    run_to_end(sj.message_dedupe_stream(stream, common.zones(spark, data_dir), table, ckpt, require_sender=True))
+    return mobility.last_location(sj.read_kept_messages(spark, table))
 
 
 def streaming_zone_daily_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,4 +62,4 @@ def streaming_zone_daily_counts(spark: SparkSession, data_dir: str, max_files_pe
     state = common.output_path(spark, data_dir, "streams/zone_daily_counts/state")
     stream = event_stream(spark, data_dir, max_files_per_trigger)
     run_to_end(sj.zone_daily_count_stream(stream, common.zones(spark, data_dir), table, ckpt, state))
-    return sj.read_daily_counts(spark, table).withColumn("zone_id", F.col("zone_id").cast("int"))
+    return sj.read_daily_counts(spark, table)

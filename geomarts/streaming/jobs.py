@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,13 +18,19 @@ from geomarts.operators import activity
 from geomarts.operators import events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.operators.social import direct_messages
-from geomarts.streaming.merge import BUCKET, replace_partitions, upsert_best
+from geomarts.sources.parts import is_written, read_parts, write_parts
+from geomarts.streaming.merge import BUCKET, upsert_best
 
 DEDUPE_COLUMNS = [
     "message_id", "user_id", "event_time", "lat", "lon", "date", "zone_id", "city", "city_timezone", "distance_km",
 ]
-LAST_LOCATION_COLUMNS = ["user_id", "lat", "lon", "zone_id", "city_timezone", "event_time"]
 DAILY_COLUMNS = ["date", "zone_id", "messages", "reactions", "subscriptions", "senders"]
+KEPT_SCHEMA = (
+    "message_id bigint, user_id string, event_time timestamp_ntz, lat double, lon double, date date, "
+    "zone_id int, city string, city_timezone string, distance_km double, bucket bigint"
+)
+OTHERS_SCHEMA = "event_type string, date date, zone_id int, batch bigint"
+DAILY_SCHEMA = "date date, zone_id int, messages bigint, reactions bigint, subscriptions bigint, senders bigint"
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
@@ -63,46 +68,37 @@ def contact_edge_stream(stream: DataFrame, path: str, checkpoint: str, trigger:
     return _writer(edges, checkpoint, trigger).format("parquet").outputMode("append").option("path", path).start()
 
 
-def _id_bucket(width: int):
-    return F.floor(F.col("message_id") / F.lit(width)).cast("long")
+def merge_messages(tagged: DataFrame, path: str, batch_id: int, bucket_width: int) -> None:
+    """Merge geotagged messages into the table of kept copies at ``path``.
 
-
-def merge_messages(tagged: DataFrame, path: str, batch_id: int, bucket_width: int) -> list:
-    """Merge geotagged messages into the kept-copy table at ``path``.
-
-    Keyed rows are bucketed by id range (``message_id DIV bucket_width``), so a
-    batch of recent ids rewrites few buckets; each id keeps its copy nearest its
-    zone centre. Rows without id are all kept: they go to a bucket of their
-    own micro-batch, which a replay of that batch overwrites.
-
-    Returns the dates of the rows that were kept before the merge for the ids
-    of this batch, so a caller can recount the days that may have lost a
-    message. They are collected before writing (a bounded list of days):
-    Spark refreshes cached data that reads a path it then overwrites, so a
-    cached snapshot of the old rows would not survive the write.
+    Rows are bucketed by id range (``bucket_width`` ids each), so a batch of recent ids
+    replaces few buckets; each id keeps its copy nearest its zone centre. Rows without
+    id are all kept, in a bucket of their micro-batch.
     """
-    keyed = tagged.where(F.col("message_id").isNotNull()).select(*DEDUPE_COLUMNS)
-    try:
-        stored = tagged.sparkSession.read.parquet(path)
-        ids = keyed.select("message_id").distinct()
-        before = [r[0] for r in stored.join(ids, "message_id", "left_semi").select("date").distinct().collect()]
-    except AnalysisException:
-        before = []
+    bucket = F.coalesce(F.floor(F.col("message_id") / F.lit(bucket_width)), F.lit(-1 - int(batch_id))).cast("long")
     order = [F.col("distance_km"), F.col("zone_id"), F.col("date"), F.col("lat"), F.col("lon")]
-    upsert_best(keyed, path, "message_id", _id_bucket(bucket_width), order)
-    loose = tagged.where(F.col("message_id").isNull()).select(*DEDUPE_COLUMNS, F.lit(-1 - int(batch_id)).cast("long").alias(BUCKET))
-    replace_partitions(loose, path, BUCKET)
-    return before
+    upsert_best(tagged.select(*DEDUPE_COLUMNS, bucket.alias(BUCKET)), path, KEPT_SCHEMA, "message_id", order, batch_id)
+
+
+def read_kept_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The kept copy of every message that has arrived."""
+    return read_parts(spark, path, KEPT_SCHEMA, BUCKET).select(*DEDUPE_COLUMNS)
 
 
 def message_dedupe_stream(
-    stream: DataFrame, zones: DataFrame, path: str, checkpoint: str, bucket_width: int = 10_000_000, trigger: dict | None = None
+    stream: DataFrame,
+    zones: DataFrame,
+    path: str,
+    checkpoint: str,
+    bucket_width: int = 10_000_000,
+    trigger: dict | None = None,
+    require_sender: bool = False,
 ) -> StreamingQuery:
     """Keep one geotagged row per message id as copies stream in; a closer copy
-    arriving later replaces the kept one."""
+    arriving later replaces the kept one. Read the result with :func:`read_kept_messages`."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tagged = nearest_zone(ev.message_points(df), zones).persist()
+        tagged = nearest_zone(ev.message_points(df, require_sender=require_sender), zones).persist()
         try:
             merge_messages(tagged, path, batch_id, bucket_width)
         finally:
@@ -111,39 +107,6 @@ def message_dedupe_stream(
     return _foreach(stream, batch, checkpoint, trigger)
 
 
-def last_location_stream(
-    stream: DataFrame, zones: DataFrame, path: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep each user's latest position (by event time, then message id) as
-    messages stream in; an older message arriving late never replaces a newer
-    one, and a closer copy of the same message does.
-
-    Users are bucketed by a hash of the id; a micro-batch rewrites only the
-    buckets of the users it carries.
-    """
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        tagged = nearest_zone(ev.message_points(df, require_sender=True), zones)
-        keyed = F.col("message_id").isNotNull()
-        order = [
-            F.col("event_time").desc_nulls_last(),
-            F.col("message_id").desc_nulls_last(),
-            F.when(keyed, F.col("distance_km")).asc_nulls_last(),
-            F.when(keyed, F.col("zone_id")).asc_nulls_last(),
-            F.when(keyed, F.col("date")).asc_nulls_last(),
-            F.when(keyed, F.col("lat")).asc_nulls_last(),
-            F.when(keyed, F.col("lon")).asc_nulls_last(),
-            F.col("zone_id").desc(),
-            F.col("lat").desc(),
-            F.col("lon").desc(),
-        ]
-        cols = LAST_LOCATION_COLUMNS + ["message_id", "distance_km", "date"]
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-        upsert_best(tagged.select(*cols), path, "user_id", bucket, order)
-
-    return _foreach(stream, batch, checkpoint, trigger)
-
-
 def zone_daily_count_stream(
     stream: DataFrame,
     zones: DataFrame,
@@ -155,63 +118,44 @@ def zone_daily_count_stream(
 ) -> StreamingQuery:
     """Keep per-day, per-zone counts current as events stream in.
 
-    Per micro-batch: messages are merged into the kept-copy table (so a late,
-    closer copy moves its message to another day or zone), reactions and
-    subscriptions are stored under their day and micro-batch, and every
-    (date, zone) touched, including those that lost a message, is recounted
-    from the stored rows of its dates. The counts table is partitioned by date
-    and only touched dates are rewritten; a replayed micro-batch gives the same
-    tables. No row is dropped for being late. Read the result with
-    :func:`read_daily_counts`.
+    Per micro-batch: messages are merged into the table of kept copies (so a late,
+    closer copy moves its message to another day or zone), reactions and subscriptions
+    are stored, and every day that gained or may have lost an event is counted anew.
+    The days that held a copy before are looked up in what earlier micro-batches
+    stored, so a micro-batch that is run again counts the same days. No row is dropped
+    for being late. Read the result with :func:`read_daily_counts`.
     """
     kept_path = f"{state_path}/kept_messages"
     others_path = f"{state_path}/other_events"
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
         geo = nearest_zone(ev.located_events(df), zones).persist()
         try:
-            msgs = geo.where(F.col("event_type") == "message")
-            before = merge_messages(msgs, kept_path, batch_id, bucket_width)
-            others = geo.where(F.col("event_type") != "message").withColumn("batch", F.lit(int(batch_id)))
-            (
-                others.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date", "batch").parquet(others_path)
+            messages = geo.where(F.col("event_type") == "message")
+            merge_messages(messages, kept_path, batch_id, bucket_width)
+            others = geo.where(F.col("event_type") != "message").select(
+                "event_type", "date", "zone_id", F.lit(int(batch_id)).cast("long").alias("batch")
             )
-            touched = sorted(set(before) | {r[0] for r in geo.select("date").distinct().collect()})
-            if not touched:
-                return
-            spark = df.sparkSession
-            kept = spark.read.parquet(kept_path).where(F.col("date").isin(touched))
-            kept_msgs = kept.select(
-                F.lit("message").alias("event_type"), "date", "zone_id",
-                F.col("user_id").cast("long").alias("message_from"),
+            if not is_written(spark, others_path, OTHERS_SCHEMA, "batch", batch_id):
+                write_parts(others, others, others_path, "batch", batch_id)
+
+            before = read_parts(spark, kept_path, KEPT_SCHEMA, BUCKET, before=batch_id)
+            moved = before.join(messages.select("message_id"), "message_id", "left_semi").select("date")
+            touched = geo.select("date").union(moved).distinct()
+            days = [r["date"] for r in touched.collect()]
+            kept = read_parts(spark, kept_path, KEPT_SCHEMA, BUCKET).select(
+                F.lit("message").alias("event_type"), "date", "zone_id", F.col("user_id").cast("long").alias("message_from")
             )
-            try:
-                other_rows = spark.read.parquet(others_path).where(F.col("date").isin(touched)).select(
-                    "event_type", "date", "zone_id", F.lit(None).cast("long").alias("message_from")
-                )
-                rows = kept_msgs.unionByName(other_rows)
-            except AnalysisException:
-                rows = kept_msgs
-            counts = activity.zone_daily_counts(rows)
-            try:
-                # A (date, zone) that lost its last event keeps a row of zeros,
-                # so its stale count is overwritten; readers drop such rows.
-                stored = spark.read.parquet(path).where(F.col("date").isin(touched)).select("date", "zone_id")
-                gone = stored.join(counts, ["date", "zone_id"], "left_anti").select(
-                    "date", "zone_id", *[F.lit(0).cast("long").alias(c) for c in DAILY_COLUMNS[2:]]
-                )
-                counts = counts.select(*DAILY_COLUMNS).unionByName(gone)
-            except AnalysisException:
-                pass
-            replace_partitions(counts.select(*DAILY_COLUMNS), path, "date")
+            stored = read_parts(spark, others_path, OTHERS_SCHEMA, "batch").drop("batch")
+            rows = kept.unionByName(stored, allowMissingColumns=True).where(F.col("date").isin(days))
+            write_parts(activity.zone_daily_counts(rows).select(*DAILY_COLUMNS), touched, path, "date", batch_id)
         finally:
             geo.unpersist()
 
     return _foreach(stream, batch, checkpoint, trigger)
 
 
-def read_daily_counts(spark, path: str) -> DataFrame:
-    """The daily counts table without the all-zero rows left by moved messages."""
-    df = spark.read.parquet(path)
-    return df.where((F.col("messages") + F.col("reactions") + F.col("subscriptions")) > 0).select(*DAILY_COLUMNS)
+def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The daily counts as they stand after the last complete micro-batch."""
+    return read_parts(spark, path, DAILY_SCHEMA, "date")

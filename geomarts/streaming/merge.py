@@ -1,48 +1,34 @@
-"""Keyed upserts of micro-batches into bucket-partitioned Parquet tables."""
+"""Keyed upserts of micro-batches into tables kept in buckets."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-
+from geomarts.sources.parts import is_written, read_parts, write_parts
 
-def _existing(df: DataFrame, path: str, buckets: list) -> DataFrame | None:
-    try:
-        stored = df.sparkSession.read.parquet(path)
-    except AnalysisException:
-        return None
-    return stored.where(F.col(BUCKET).isin(buckets))
+BUCKET = "bucket"
 
 
-def upsert_best(batch: DataFrame, path: str, key: str, bucket: Column, order: list[Column]) -> list:
+def upsert_best(batch: DataFrame, path: str, schema: str, key: str, order: list[Column], version: int) -> None:
     """Merge ``batch`` into the table at ``path``, keeping one best row per ``key``.
 
-    ``bucket`` assigns each row its partition; ``order`` ranks the rows of one
-    key, best first. Only the buckets the batch touches are read, merged and
-    rewritten (dynamic partition overwrite), so other buckets stay byte for
-    byte; merging the same batch twice gives the same table. Returns the
-    touched bucket values.
+    The column ``bucket`` of the batch assigns each row its part of the table; ``order``
+    ranks the rows of one key, best first. Rows without a key are all kept and need
+    buckets of their own. Only the buckets that the batch touches are merged and
+    replaced, from what was stored before ``version``: a batch that is run again
+    after a stop gives the same table.
     """
-    batch = batch.withColumn(BUCKET, bucket)
-    buckets = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-    if not buckets:
-        return []
-    stored = _existing(batch, path, buckets)
-    rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-    w = Window.partitionBy(key).orderBy(*order)
-    best = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    (
-        best.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    return buckets
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite the partitions of ``path`` present in ``rows`` (others untouched)."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    spark = batch.sparkSession
+    if is_written(spark, path, schema, BUCKET, version):
+        return
+    keyed = batch.where(F.col(key).isNotNull())
+    touched = keyed.select(BUCKET).distinct()
+    ends = touched.agg(F.min(BUCKET).alias("low"), F.max(BUCKET).alias("high")).first()
+    stored = read_parts(spark, path, schema, BUCKET, before=version)
+    # The range prunes folders; the join leaves only the buckets that are merged.
+    stored = stored.where(F.col(BUCKET).between(ends["low"], ends["high"])).join(touched, BUCKET, "left_semi")
+    ranked = Window.partitionBy(key).orderBy(*order)
+    rows = stored.unionByName(keyed).withColumn("_rank", F.row_number().over(ranked))
+    best = rows.where(F.col("_rank") == 1).drop("_rank")
+    write_parts(best.unionByName(batch.where(F.col(key).isNull())), batch, path, BUCKET, version)

@@ -25,11 +25,11 @@ def test_user_mart_merge_tracks_full_rebuild(spark, data_root, scratch):
     batches = inc.date_batches(spark, d, 120)
     for i, (lo, hi) in enumerate(batches):
         inc.merge_user_batch(spark, common.events(spark, d, lo, hi), zones, f"{scratch}/state", mart, i)
-        got = compare.spark_rows(spark.read.parquet(mart).select(*inc.USER_MART_COLUMNS))
+        got = compare.spark_rows(inc.read_user_mart(spark, mart))
         assert got == compare.spark_rows(_full_user_mart(spark, d, hi))
     lo, hi = batches[-1]
     inc.merge_user_batch(spark, common.events(spark, d, lo, hi), zones, f"{scratch}/state", mart, len(batches) - 1)
-    assert compare.spark_rows(spark.read.parquet(mart).select(*inc.USER_MART_COLUMNS)) == got
+    assert compare.spark_rows(inc.read_user_mart(spark, mart)) == got
 
 
 def test_zone_mart_refresh_tracks_full_rebuild(spark, data_root, scratch):

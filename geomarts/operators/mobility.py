@@ -22,6 +22,7 @@ from geomarts.functions.geo import haversine_km
 LONG_STAY_DAYS = 27
 
 # The zone's clock is used for local times; a zone without a time zone has none.
+HOUR_KEY = ["user_id", "date", "_hour"]
 _ORDER_FIELDS = ["date", "event_time", "message_id", "zone_id", "lat", "lon"]
 
 
@@ -90,6 +91,35 @@ def last_location(msgs: DataFrame) -> DataFrame:
     )
 
 
+def _runs_within_hours(msgs: DataFrame) -> DataFrame:
+    """Messages numbered within each user, date and hour: ``_pos``, and ``_run`` for runs in one city."""
+    hour = F.coalesce(F.date_trunc("HOUR", F.col("event_time")), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
+    rows = msgs.select("user_id", "message_id", "date", "event_time", "zone_id", "city", "lat", "lon").withColumn("_hour", hour)
+    within = Window.partitionBy(*HOUR_KEY).orderBy("event_time", "message_id", "zone_id", "lat", "lon")
+    previous = F.lag("city").over(within)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("_pos", F.row_number().over(within))
+        .withColumn("_flag", F.when(previous.isNotNull() & (previous != F.col("city")), 1).otherwise(0))
+        .withColumn("_run", F.sum("_flag").over(upto))
+    )
+
+
+def _chained_runs(rows: DataFrame) -> DataFrame:
+    """One row per run within an hour, with the stay (``trip_id``) it belongs to."""
+    runs = rows.groupBy(*HOUR_KEY, "_run").agg(
+        F.min("city").alias("city"),
+        F.min_by("city", "_pos").alias("_first"),
+        F.max_by("city", "_pos").alias("_last"),
+        F.count(F.lit(1)).alias("msg_count"),
+    )
+    per_user = Window.partitionBy("user_id").orderBy("date", "_hour", "_run")
+    previous = F.lag("_last").over(per_user)
+    starts = F.when(previous.isNotNull() & (previous != F.col("_first")), 1).otherwise(0)
+    upto = per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.withColumn("_start", starts).withColumn("trip_id", F.sum("_start").over(upto)).drop("_start", "_first", "_last")
+
+
 def segment_stays(msgs: DataFrame) -> DataFrame:
     """Number each user's stays: maximal runs of consecutive messages in one city.
 
@@ -98,74 +128,43 @@ def segment_stays(msgs: DataFrame) -> DataFrame:
     ends a stay, and two zones sharing a name form one stay.
 
     Gaps and islands in two levels, so a very active user is spread over many
-    tasks: messages are cut into chunks of one user, date and hour, numbered
-    inside each chunk with a window, and the chunks (at most 24 a day per
-    user) are then chained per user with a second, much smaller window. The
-    chunk offsets are joined back on the chunk key.
+    tasks: messages are cut into runs within one user, date and hour, and only the
+    runs are chained per user. Their stays are joined back to the messages;
+    :func:`stays` and :func:`stay_parts` need no such join.
 
     Columns: ``user_id, message_id, date, event_time, zone_id, city, trip_id``.
     """
-    chunk = ["user_id", "date", "_chunk"]
-    rows = msgs.select("user_id", "message_id", "date", "event_time", "zone_id", "city", "lat", "lon").withColumn(
-        "_chunk", F.coalesce(F.date_trunc("HOUR", F.col("event_time")), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
-    )
-    w1 = Window.partitionBy(*chunk).orderBy("event_time", "message_id", "zone_id", "lat", "lon")
-    prev = F.lag("city").over(w1)
-    rows = (
-        rows.withColumn("_pos", F.row_number().over(w1))
-        .withColumn("_flag", F.when(prev.isNotNull() & (prev != F.col("city")), 1).otherwise(0))
-        .withColumn("_run", F.sum("_flag").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    chunks = rows.groupBy(*chunk).agg(
-        F.max(F.when(F.col("_pos") == 1, F.col("city"))).alias("_first"),
-        F.max_by("city", "_pos").alias("_last"),
-        F.sum("_flag").alias("_inner"),
-    )
-    w2 = Window.partitionBy("user_id").orderBy("date", "_chunk")
-    prev_last = F.lag("_last").over(w2)
-    chunks = (
-        chunks.withColumn("_edge", F.when(prev_last.isNotNull() & (prev_last != F.col("_first")), 1).otherwise(0))
-        .withColumn(
-            "_offset",
-            F.sum(F.col("_edge") + F.col("_inner")).over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            - F.col("_inner"),
-        )
-        .select(*chunk, "_offset")
-    )
-    return rows.join(chunks, chunk).select(
-        "user_id",
-        "message_id",
-        "date",
-        "event_time",
-        "zone_id",
-        "city",
-        (F.col("_offset") + F.col("_run")).cast("bigint").alias("trip_id"),
+    rows = _runs_within_hours(msgs)
+    key = [*HOUR_KEY, "_run"]
+    return rows.join(_chained_runs(rows).select(*key, "trip_id"), key).select(
+        "user_id", "message_id", "date", "event_time", "zone_id", "city", "trip_id"
     )
 
 
-def stay_summary(segmented: DataFrame) -> DataFrame:
+def stay_parts(msgs: DataFrame) -> DataFrame:
+    """Stays cut at the hour: ``user_id, trip_id, city, date, msg_count``, without going back to the messages."""
+    return _chained_runs(_runs_within_hours(msgs)).select("user_id", "trip_id", "city", "date", "msg_count")
+
+
+def stays(msgs: DataFrame) -> DataFrame:
     """One row per stay: city, first and last partition date, messages, length in days.
 
     Columns: ``user_id, trip_id, city, trip_start, trip_end, msg_count,
     trip_duration_days``; the length counts silence inside the stay.
     """
     return (
-        segmented.groupBy("user_id", "trip_id")
+        stay_parts(msgs)
+        .groupBy("user_id", "trip_id")
         .agg(
             F.min("city").alias("city"),
             F.min("date").alias("trip_start"),
             F.max("date").alias("trip_end"),
-            F.count(F.lit(1)).alias("msg_count"),
+            F.sum("msg_count").alias("msg_count"),
         )
         .withColumn("trip_duration_days", F.datediff("trip_end", "trip_start"))
     )
 
 
-def stays(msgs: DataFrame) -> DataFrame:
-    """:func:`stay_summary` of :func:`segment_stays`."""
-    return stay_summary(segment_stays(msgs))
-
-
 def home_city(stays_df: DataFrame, longer_than_days: int = LONG_STAY_DAYS) -> DataFrame:
     """City of each user's latest stay lasting strictly more than ``longer_than_days``.
 
@@ -265,10 +264,11 @@ def user_profile(msgs: DataFrame, stays_df: DataFrame, longer_than_days: int = L
 
 
 def monthly_home_history(
-    segmented: DataFrame, last_month_date, longer_than_days: int = LONG_STAY_DAYS
+    parts: DataFrame, last_month_date, longer_than_days: int = LONG_STAY_DAYS
 ) -> DataFrame:
     """Home city of every user as it stood at each month end.
 
+    ``parts`` are the stays cut at the hour (:func:`stay_parts`).
     Messages are ordered by date first, so the messages up to a month end are a
     prefix of the user's history: earlier stays are unchanged and only the
     stay in progress is cut short. Per (user, stay, month) the running message
@@ -281,8 +281,8 @@ def monthly_home_history(
     Columns: ``user_id, month, home_city``.
     """
     month = F.trunc("date", "month")
-    per_month = segmented.groupBy("user_id", "trip_id", month.alias("month_start")).agg(
-        F.min("city").alias("city"), F.count(F.lit(1)).alias("n"), F.max("date").alias("last_date"),
+    per_month = parts.groupBy("user_id", "trip_id", month.alias("month_start")).agg(
+        F.min("city").alias("city"), F.sum("msg_count").alias("n"), F.max("date").alias("last_date"),
         F.min("date").alias("first_date"),
     )
     w_trip = Window.partitionBy("user_id", "trip_id").orderBy("month_start")
@@ -297,24 +297,15 @@ def monthly_home_history(
         F.max(F.struct("cum_n", "trip_id", "city")).alias("_freq"),
     )
     end = last_month_date if isinstance(last_month_date, Column) else F.lit(last_month_date).cast("date")
-    calendar = (
-        user_month.groupBy("user_id")
-        .agg(F.min("month_start").alias("_first"))
-        .select(
-            "user_id",
-            F.explode(F.sequence("_first", F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
-        )
-    )
-    w_user = Window.partitionBy("user_id").orderBy("month_start").rowsBetween(*upto)
+    by_month = Window.partitionBy("user_id").orderBy("month_start")
+    # A month without messages has the home of the last month with some.
+    until = F.coalesce(F.add_months(F.lead("month_start").over(by_month), -1), F.trunc(end, "month"))
+    home = F.coalesce(F.max("_long").over(by_month.rowsBetween(*upto))["city"], F.max("_freq").over(by_month.rowsBetween(*upto))["city"])
     return (
-        calendar.join(user_month, ["user_id", "month_start"], "left")
-        .withColumn("_long_m", F.max("_long").over(w_user))
-        .withColumn("_freq_m", F.max("_freq").over(w_user))
-        .select(
-            "user_id",
-            F.date_format("month_start", "yyyy-MM").alias("month"),
-            F.coalesce(F.col("_long_m.city"), F.col("_freq_m.city")).alias("home_city"),
-        )
+        user_month.withColumn("_until", until)
+        .withColumn("home_city", home)
+        .withColumn("_month", F.explode(F.sequence("month_start", "_until", F.expr("INTERVAL 1 MONTH"))))
+        .select("user_id", F.date_format("_month", "yyyy-MM").alias("month"), "home_city")
     )
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from geomarts.functions.geo import haversine_km, unit_vector_km
 from geomarts.sources.layout import ensure_checkpoint_dir
 
-NEIGHBOUR_OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
+# A cube's own place and one of every two opposite neighbours.
+NEIGHBOUR_OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1) if (a, b, c) >= (0, 0, 0)]
 
 
 def user_channels(events: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def _salt_hot_cells(left: DataFrame, right: DataFrame, keys: list[str], hot_user
     counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_users)
     table = counts.select(*keys, F.ceil(F.col("_n") / hot_users).cast("int").alias("_salts")).checkpoint()
     left = left.join(table, keys, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("user_left"), F.col("_salts")))
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_a.user_id"), F.col("_salts")))
     ).drop("_salts")
     right = right.join(table, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
@@ -139,8 +140,8 @@ def nearby_pairs(
     ``same_zone`` both users must be in one zone; otherwise ``zone_id`` is the
     left user's.
 
-    Each user probes its 27 neighbouring cubes and meets each other user's home
-    cube at most once, so every pair is produced exactly once. Crowded cubes
+    Each user probes its own cube and half of the 26 around it, so two users meet in
+    one direction only and every pair is produced exactly once. Crowded cubes
     (more than ``hot_cell_users`` users) are salted so that their pairs are
     spread over several tasks.
 
@@ -151,52 +152,36 @@ def nearby_pairs(
     offsets = F.array(
         *[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in NEIGHBOUR_OFFSETS]
     )
-    left = cells.select(
-        F.col("user_id").alias("user_left"),
-        F.col("lat").alias("_llat"),
-        F.col("lon").alias("_llon"),
-        F.col("zone_id").alias("_lzone"),
-        *[F.col(c).alias(f"l_{c}") for c in carry],
-        F.explode(offsets).alias("_o"),
-        "_cx",
-        "_cy",
-        "_cz",
-    ).select(
-        "*",
+    user = F.struct("user_id", "lat", "lon", "zone_id", *carry)
+    left = cells.select(user.alias("_a"), "_cx", "_cy", "_cz", F.explode(offsets).alias("_o")).select(
+        "_a",
         (F.col("_cx") + F.col("_o.dx")).alias("_kx"),
         (F.col("_cy") + F.col("_o.dy")).alias("_ky"),
         (F.col("_cz") + F.col("_o.dz")).alias("_kz"),
+        ((F.col("_o.dx") == 0) & (F.col("_o.dy") == 0) & (F.col("_o.dz") == 0)).alias("_own"),
     )
-    right = cells.select(
-        F.col("user_id").alias("user_right"),
-        F.col("lat").alias("_rlat"),
-        F.col("lon").alias("_rlon"),
-        F.col("zone_id").alias("_rzone"),
-        *[F.col(c).alias(f"r_{c}") for c in carry],
-        F.col("_cx").alias("_kx"),
-        F.col("_cy").alias("_ky"),
-        F.col("_cz").alias("_kz"),
-    )
+    right = cells.select(user.alias("_b"), F.col("_cx").alias("_kx"), F.col("_cy").alias("_ky"), F.col("_cz").alias("_kz"))
     keys = ["_kx", "_ky", "_kz"]
     if same_zone:
-        left = left.withColumn("_kzone", F.col("_lzone"))
-        right = right.withColumn("_kzone", F.col("_rzone"))
+        left = left.withColumn("_kzone", F.col("_a.zone_id"))
+        right = right.withColumn("_kzone", F.col("_b.zone_id"))
         keys.append("_kzone")
     left, right = _salt_hot_cells(left, right, keys, hot_cell_users)
-    dist = haversine_km(F.col("_llat"), F.col("_llon"), F.col("_rlat"), F.col("_rlon"))
+    in_order = F.col("_a.user_id") < F.col("_b.user_id")
     pairs = (
         left.join(right, keys + ["_salt"])
-        .where(F.col("user_left") < F.col("user_right"))
-        .withColumn("distance_km", dist)
+        .where(~F.col("_own") | in_order)
+        .withColumn("distance_km", haversine_km(F.col("_a.lat"), F.col("_a.lon"), F.col("_b.lat"), F.col("_b.lon")))
         .where(F.col("distance_km") <= F.lit(radius_km))
+        .select("distance_km", F.when(in_order, F.col("_a")).otherwise(F.col("_b")).alias("_l"), F.when(in_order, F.col("_b")).otherwise(F.col("_a")).alias("_r"))
     )
     return pairs.select(
-        "user_left",
-        "user_right",
-        F.col("_lzone").alias("zone_id"),
+        F.col("_l.user_id").alias("user_left"),
+        F.col("_r.user_id").alias("user_right"),
+        F.col("_l.zone_id").alias("zone_id"),
         "distance_km",
-        *[f"l_{c}" for c in carry],
-        *[f"r_{c}" for c in carry],
+        *[F.col(f"_l.{c}").alias(f"l_{c}") for c in carry],
+        *[F.col(f"_r.{c}").alias(f"r_{c}") for c in carry],
     )
 
 

@@ -112,7 +112,7 @@ def monthly_home_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev_all = common.events(spark, data_dir)
     msgs = ev.geotagged_messages(ev_all, common.zones(spark, data_dir), require_sender=True)
     last = ev_all.agg(F.max("date")).first()[0]
-    return mob.monthly_home_history(mob.segment_stays(msgs), last)
+    return mob.monthly_home_history(mob.stay_parts(msgs), last)
 
 
 def home_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:

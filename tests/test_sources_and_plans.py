@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from geomarts.operators import events as ev
+from geomarts.operators import events as ev, mobility
 from geomarts.plans import common, layer_jobs, social_jobs
 from geomarts.sources.events import read_social_events
 from geomarts.sources.sinks import overwrite_dates, read_snapshot, write_snapshot
@@ -90,3 +90,9 @@ def test_geotagging_neither_joins_nor_shuffles_large_inputs(spark, data_root):
 def test_radius_join_is_an_equi_join(spark, data_root):
     plan = social_jobs.nearby_pairs(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_stays_do_not_go_back_to_the_messages(spark, data_root):
+    tagged = ev.message_points(read_social_events(spark, f"{data_root}/sf0.001/social_events.parquet"), require_sender=True)
+    plan = mobility.stays(tagged.withColumn("zone_id", F.lit(1)).withColumn("city", F.lit("x")))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan

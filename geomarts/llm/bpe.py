@@ -33,8 +33,11 @@ from geomarts.llm.common import read_table
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 #: Characters at which str.split() also splits, though they are not white space here.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Words of plain Latin letters (all but U+0130, whose lower case is two characters), ASCII digits and signs.
-_LATIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
+#: Latin letters beyond ASCII whose lower case is one letter of the same range. U+0130 becomes two characters, and some
+#: capitals, such as U+018F, become letters further on.
+_LETTERS = "".join(c for c in map(chr, range(0xC0, 0x250)) if c not in "\u00d7\u00f7" and len(c.lower()) == 1 and c.lower() < "\u0250")
+#: Words of these letters, ASCII letters, digits and signs.
+_LATIN = re.compile(f"[!-~{_LETTERS}]+")
 #: Their pieces in lower case: contractions, letters, single digits, the rest.
 _LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^\na-z0-9\u00df-\u00f6\u00f8-\u024f]+")
 

@@ -156,6 +156,13 @@ def test_tokens_equal_the_library(odd, empty):
     assert bpe.encode(empty, path).count() == 0
 
 
+def test_tokens_of_every_latin_letter_equal_the_library():
+    path = bpe.tokenizer_file()
+    texts = [form.format(chr(c)) for c in range(0xA1, 0x250) for form in ("{0}", "{0}liyev", "Ma{0}a", "x{0}", "{0}'s 1{0}")]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [list(x) for x in bpe.WordEncoder(path).encode(texts)] == [e.ids for e in expected]
+
+
 def test_text_statistics_equal_brute_force(spark, odd, empty):
     rng = np.random.default_rng(6)
     texts = ["".join(rng.choice(["a ", "b ", "cc\n", "#| ", "\n", "é "], rng.integers(0, 60))) for _ in range(200)]

@@ -5,7 +5,9 @@ source the minimum covariance determinant gives a centre and a covariance that b
 documents can't distort: from a robust start, concentration steps repeat "take the
 ``CORE`` share of documents nearest to the centre, then estimate anew from them" until
 the determinant no longer falls. A document too far from the centre by Mahalanobis
-distance is rejected.
+distance is rejected. Each language is estimated first, from its own documents alone.
+Within a source its estimate then counts like ``LANGUAGE_WEIGHT`` further documents,
+so a small source is judged much like its language and a large one by itself.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from geomarts.llm.common import read_table, stored, words
 
 #: Share of a group's documents from which its centre and covariance are estimated.
 CORE = 0.75
-#: Documents that a source needs in a language to be judged on its own; smaller ones are judged together.
-LEAST_GROUP = 200
+#: Documents for which a language's estimate counts in that of each of its sources.
+LANGUAGE_WEIGHT = 200
 #: The compared statistics, each with a spread that is normal in any group, however alike its documents are.
 FEATURES = {"length": 0.7, "word_length": 0.5, "symbols": 0.05, "dup_lines": 0.15, "repeats": 0.2}
 #: Median and upper 1e-4 quantile of the chi-squared distribution with as many degrees of freedom as features.
@@ -90,16 +92,10 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _with_groups(stats: DataFrame) -> DataFrame:
-    """Add ``_group``: language and source, or the language's small sources together, or all small languages together."""
+    """Add ``_language``, and ``_group`` for language and source; nulls have their own."""
     lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
     source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    sizes = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_part", F.when(F.col("_n") >= LEAST_GROUP, F.concat(lang, F.lit("\t"), source)).otherwise(lang))
-    pools = sizes.groupBy("_part").agg(F.sum("_n").alias("_pool"))
-    named = sizes.join(pools, "_part").select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.when(F.col("_pool") >= LEAST_GROUP, F.col("_part")).otherwise("").alias("_group")
-    )
-    return stats.join(named, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).drop("_lang", "_source")
+    return stats.select("*", lang.alias("_language"), F.concat(lang, F.lit("\t"), source).alias("_group"))
 
 
 def _features(stats: DataFrame) -> DataFrame:
@@ -114,13 +110,30 @@ def _features(stats: DataFrame) -> DataFrame:
     )
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """For each group, centre ``m_<i>``, the inverse Cholesky factor ``w_<i>_<j>`` of its covariance, and ``logdet``."""
+def _with_languages(found: DataFrame, languages: DataFrame) -> DataFrame:
+    """Centres and covariances of groups as if ``LANGUAGE_WEIGHT`` documents of their language's estimate were added."""
+    n, col = len(FEATURES), F.col
+    usual = languages.select(col("_group").alias("_language"), *(col(c).alias(f"of_{c}") for c in languages.columns if c[:2] in ("m_", "c_")))
+    share = LANGUAGE_WEIGHT / (col("_n") + LANGUAGE_WEIGHT)
+    mixed = lambda c: (1 - share) * col(c) + share * col(f"of_{c}")
+    apart = lambda i: col(f"m_{i}") - col(f"of_m_{i}")
+    return found.join(usual, "_language").select(
+        "_group",
+        *(mixed(f"m_{i}").alias(f"m_{i}") for i in range(n)),
+        *((mixed(f"c_{i}_{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"c_{i}_{j}") for i in range(n) for j in range(i + 1)),
+    )
+
+
+def _estimates(rows: DataFrame, languages: DataFrame | None) -> DataFrame:
+    """For each group, centre ``m_<i>``, covariance ``c_<i>_<j>``, its inverse Cholesky factor ``w_<i>_<j>``, and ``logdet``."""
     names = list(FEATURES)
-    out = rows.groupBy("_group").agg(
+    out = rows.groupBy("_group", "_language").agg(
+        F.count(F.lit(1)).alias("_n"),
         *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)),
         *(F.covar_pop(x, names[j]).alias(f"c_{i}_{j}") for i, x in enumerate(names) for j in range(i + 1)),
     )
+    if languages is not None:
+        out = _with_languages(out, languages)
     col = F.col
     for j, floor in enumerate(FEATURES.values()):
         left = col(f"c_{j}_{j}") + floor**2
@@ -139,7 +152,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
                 left = left - col(f"l_{i}_{k}") * col(f"w_{k}_{j}")
             out = out.withColumn(f"w_{i}_{j}", left / col(f"l_{i}_{i}"))
     logdet = sum((2 * F.log(col(f"l_{i}_{i}")) for i in range(len(names))), F.lit(0.0))
-    return out.select("_group", *(c for c in out.columns if c[:2] in ("m_", "w_")), logdet.alias("logdet"))
+    return out.select("_group", *(c for c in out.columns if c[:2] in ("m_", "c_", "w_")), logdet.alias("logdet"))
 
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -160,24 +173,41 @@ def _core(rows: DataFrame) -> DataFrame:
     return rows.join(limits, "_group").where("d2 <= _limit").drop("_limit", "d2")
 
 
-def robust_distances(rows: DataFrame) -> DataFrame:
-    """``rows`` (with ``_group`` and the features) and their robust squared distance ``d2``.
-
-    Distances are scaled so that each group's median is that of a normal distribution.
-    """
+def _concentrated(rows: DataFrame, languages: DataFrame | None = None) -> DataFrame:
+    """Estimates of each group from its core, drawn towards ``languages`` if given."""
     middle = rows.groupBy("_group").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"_{x}") for x in FEATURES))
     near = sum(((F.col(x) - F.col(f"_{x}")) / F.lit(s)) ** 2 for x, s in FEATURES.items())
-    estimates = stored(_estimates(_core(rows.join(middle, "_group").select(*rows.columns, near.alias("d2")))), "estimates")
+    estimates = stored(_estimates(_core(rows.join(middle, "_group").select(*rows.columns, near.alias("d2"))), languages), "estimates")
     falling = True
     while falling:
         # No step can raise the determinant; steps end when no group's still falls noticeably.
-        after = stored(_estimates(_core(_distances(rows, estimates))), "estimates")
+        after = stored(_estimates(_core(_distances(rows, estimates)), languages), "estimates")
         fall = after.join(estimates.select("_group", F.col("logdet").alias("_before")), "_group").agg(F.max(F.col("_before") - F.col("logdet")))
         falling = (fall.first()[0] or 0.0) > 0.01
         estimates = after
-    found = _distances(rows, estimates)
-    medians = found.groupBy("_group").agg(F.greatest(F.percentile_approx("d2", 0.5, 10_000), F.lit(CHI2_MEDIAN)).alias("_median"))
-    return found.join(medians, "_group").withColumn("d2", F.col("d2") * CHI2_MEDIAN / F.col("_median")).drop("_median")
+    return estimates
+
+
+def _medians(found: DataFrame) -> DataFrame:
+    """``_group, _language, _n`` and the median of ``d2``, at least that of a normal distribution."""
+    median = F.greatest(F.percentile_approx("d2", 0.5, 10_000), F.lit(CHI2_MEDIAN))
+    return found.groupBy("_group", "_language").agg(F.count(F.lit(1)).alias("_n"), median.alias("_median"))
+
+
+def robust_distances(rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``_language``, ``_group`` and the features) and their robust squared distance ``d2``.
+
+    Distances are scaled so that each group's median is that of a normal distribution.
+    The medians of small groups are drawn towards their language's, as the estimates are.
+    """
+    whole = rows.withColumn("_group", F.col("_language"))
+    languages = _concentrated(whole)
+    usual = _medians(_distances(whole, languages)).select("_language", F.col("_median").alias("_usual"))
+    found = _distances(rows, _concentrated(rows, languages))
+    share = LANGUAGE_WEIGHT / (F.col("_n") + LANGUAGE_WEIGHT)
+    median = F.exp((1 - share) * F.log("_median") + share * F.log("_usual"))
+    scales = stored(_medians(found).join(usual, "_language").select("_group", (CHI2_MEDIAN / median).alias("_scale")), "scales")
+    return found.join(scales, "_group").withColumn("d2", F.col("d2") * F.col("_scale")).drop("_scale")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

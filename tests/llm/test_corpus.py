@@ -191,6 +191,16 @@ def test_outliers_are_rejected_and_normal_texts_kept(spark):
     assert kept == set(range(300))
 
 
+def test_small_languages_and_sources_are_judged_by_their_own_language(spark):
+    rng = np.random.default_rng(9)
+    some = lambda n, longest: " ".join("".join(rng.choice(list("abcdefghij"), rng.integers(2, longest))) for _ in range(n))
+    rows = [(i, some(int(rng.integers(80, 300)), 9), ["da", "nl", "sv"][i % 3], "a", 0) for i in range(150)]
+    rows += [(200 + i, some(int(rng.integers(80, 300)), 24), "fi", "a", 0) for i in range(15)]
+    rows += [(300, some(100, 9), "da", "b", 0), (301, some(100, 9).replace(" ", " ## "), "da", "c", 0)]
+    kept = {r.doc_id for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).where("kept").collect()}
+    assert kept == {r[0] for r in rows} - {301}
+
+
 def test_repeated_passages_go_and_offsets_hold(spark, odd, empty):
     words = lambda tag, n: " ".join(f"{tag}{i}" for i in range(n))
     shared = f"{words('s', 20)}. {words('t', 25)}. {words('u', 15)}."

@@ -1,7 +1,8 @@
 """Scan for secrets, with a random forest that removes false findings.
 
 A pattern proposes every long run of letters, digits and base-64 signs that has a
-digit. Most are order numbers, hashes or paths. A forest trained on labelled findings
+digit, and whatever is assigned to a name like "password" or stands in the user part
+of a URL. Most are order numbers, hashes, paths or plain words. A forest trained on labelled findings
 tells them apart by length, changes of character kind, how much of the candidate
 dictionary words cover, the path and the neighbouring words.
 """
@@ -18,7 +19,13 @@ from pyspark.sql import functions as F
 from geomarts.llm.common import stored
 
 #: At least twelve characters, one of them a digit, not inside a longer run.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}+={0,2}"
+_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}+={0,2}"
+#: A name that tells of a secret, up to where its value starts.
+_NAME = r"""(?<![\w.\-])(?=[\w.\-]++["']?\s*+[:=])(?=[\w.\-]*?(?i:passw|passphrase|pwd|secret|token|key))[\w.\-]++["']?\s*+(?::=|=>|[:=])\s*+["']?+"""
+#: Its value: up to the closing quote, the next parameter of a URL, or white space, without punctuation that ends a clause.
+_VALUE = r"""(?:(?<=")(?=\s*+[^\s"])[^"\n]++(?=")|(?<=')(?=\s*+[^\s'])[^'\n]++(?=')|(?<=[?&][\w.\-]{1,99}=)[^\s&#"'<>]++|(?!["'])(?:\S*[^\s"',;)\]}]|\S++))"""
+#: A candidate; its first two groups are what leads to the value, if anything does.
+CANDIDATE = rf"({_NAME}){_VALUE}|(://(?:[^\s/:@]*+:)?)[^\s/]+(?=@)|{_RUN}"
 #: Characters before and after a candidate in which neighbouring words are looked for.
 NEAR = 40
 #: Most labelled findings to learn from, words in the dictionary, and trees in the forest.
@@ -31,19 +38,22 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     found = docs.where(text.rlike(CANDIDATE)).select(
         F.col(id_col).alias("doc_id"),
         F.col(path_col).cast("string").alias("path"),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("_values"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("_found"),
+        F.zip_with(*(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(i)) for i in (1, 2)), lambda a, b: F.concat(a, b)).alias("_leads"),
         F.split(text, CANDIDATE, -1).alias("_between"),
     )
-    sizes = F.zip_with("_between", "_values", lambda a, b: F.length(a) + F.coalesce(F.length(b), F.lit(0)))
-    each = found.withColumn("_sizes", sizes).select("*", F.posexplode("_values").alias("_i", "value"))
-    before = F.get("_between", F.col("_i"))
+    sizes = F.zip_with("_between", "_found", lambda a, b: F.length(a) + F.coalesce(F.length(b), F.lit(0)))
+    # What leads to a value is among the words before it, and among those after the value that precedes it.
+    between = F.zip_with("_between", "_leads", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    each = found.select("*", sizes.alias("_sizes"), between.alias("_around")).select("*", F.posexplode("_found").alias("_i", "_match"))
+    before = F.get("_around", F.col("_i"))
     earlier = F.aggregate(F.slice("_sizes", F.lit(1), F.col("_i")), F.lit(0), lambda a, b: a + b)
     return each.select(
         "doc_id",
         (earlier + F.length(before)).alias("start"),
-        "value",
+        F.substring("_match", F.length(F.get("_leads", F.col("_i"))) + 1, F.length("_match")).alias("value"),
         F.right(before, F.lit(NEAR)).alias("before"),
-        F.left(F.get("_between", F.col("_i") + 1), F.lit(NEAR)).alias("after"),
+        F.left(F.get("_around", F.col("_i") + 1), F.lit(NEAR)).alias("after"),
         "path",
     )
 
@@ -60,7 +70,7 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
     """Add the numbers and words by which the forest judges a candidate."""
     value, size = F.col("value"), F.length("value")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
-    changes = r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]|(?<=[A-Za-z0-9])[+/_=\-]"
+    changes = r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]|(?<=[A-Za-z0-9])[^A-Za-z0-9]"
     left_over = F.aggregate(
         F.array(*map(F.lit, known)).cast("array<string>"), F.lower(value), lambda text, word: F.replace(text, word, F.lit(""))
     )
@@ -103,7 +113,7 @@ def learn_findings(findings: DataFrame, most: int = MOST_FINDINGS, seed: int = 3
 
     At most ``most`` are used, those with the smallest hashes. Both labels must occur.
     """
-    usable = findings.where("value is not null and secret is not null")
+    usable = findings.where("value != '' and secret is not null")
     sample = stored(usable.orderBy(F.xxhash64("value", "before", "after"), "value").limit(most), "findings")
     known = dictionary(sample)
     numbers = ["_length", "_changes", "_digits", "_capitals", "_variety", "_covered", "_assigned"]

@@ -258,6 +258,19 @@ def test_secrets_are_found_and_false_findings_removed(spark, odd):
     assert {r.start for r in found if r.secret} == {21}
 
 
+def test_assigned_values_of_any_form_are_candidates(spark):
+    """All credentials here are made up for the test."""
+    texts = {
+        "é password=Tr0ub4dor now": ["Tr0ub4dor"], "password=CorrectHorseBattery, then": ["CorrectHorseBattery"], "pwd: P@ss!w0rd#2024": ["P@ss!w0rd#2024"],
+        '{"api_key": "a b", "Secret":"x"}': ["a b", "x"], "see ftp://joe:pw@host/a and http://tok@host": ["pw", "tok"], "/a?token=abc&b=1": ["abc"],
+        'password="" and password: ': [], "my_secret_key_2024=abc 1234567890ab": ["abc", "1234567890ab"], "no names: here": [],
+    }
+    docs = spark.createDataFrame([(i, t, "", "src", 0) for i, t in enumerate(texts)], DOCS)
+    found = secrets.candidates(docs).orderBy("doc_id", "start").collect()
+    assert [[r.value for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    assert all(list(texts)[r.doc_id][r.start :].startswith(r.value) for r in found)
+
+
 PAGE = "<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div><p>We post daily</p></div><div><h1>{0}</h1><p>Body &amp; {0}<br>more<p>last  {0}</div><div class='comments'><p>c {0}</div><footer>f</footer></body></html>"
 
 

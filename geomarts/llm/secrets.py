@@ -74,7 +74,7 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
     left_over = F.aggregate(
         F.array(*map(F.lit, known)).cast("array<string>"), F.lower(value), lambda text, word: F.replace(text, word, F.lit(""))
     )
-    before = F.lower(F.coalesce("before", F.lit("")))
+    before, after = (F.lower(F.coalesce(c, F.lit(""))) for c in ("before", "after"))
     words = lambda name, text, pattern, most: F.transform(
         F.slice(F.reverse(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), 1, most), lambda w: F.concat(F.lit(name), w)
     )
@@ -90,6 +90,7 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
         F.concat(
             words("before ", before, "[a-z]+", 2),
             words("path ", F.lower(F.coalesce("path", F.lit(""))), "[a-z]+", 4),
+            F.transform(F.slice(F.regexp_extract_all(after, F.lit("[a-z]+"), F.lit(0)), 1, 2), lambda w: F.concat(F.lit("after "), w)),
             F.array(F.concat(F.lit("next "), F.left(F.coalesce("after", F.lit("")), F.lit(1)))),
         ).alias("_words"),
     )

@@ -271,6 +271,12 @@ def test_assigned_values_of_any_form_are_candidates(spark):
     assert all(list(texts)[r.doc_id][r.start :].startswith(r.value) for r in found)
 
 
+def test_words_on_both_sides_of_a_candidate_count(spark):
+    found = spark.createDataFrame([("abc123", "one two three ", " Four, five six", "src")], "value string, before string, after string, path string")
+    words = secrets.with_features(found, []).first()._words
+    assert {"before two", "before three", "after four", "after five"} <= set(words) and "after six" not in words
+
+
 PAGE = "<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div><p>We post daily</p></div><div><h1>{0}</h1><p>Body &amp; {0}<br>more<p>last  {0}</div><div class='comments'><p>c {0}</div><footer>f</footer></body></html>"
 
 

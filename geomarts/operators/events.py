@@ -89,6 +89,17 @@ def located_events(events: DataFrame, kinds=KINDS) -> DataFrame:
     )
 
 
+def unlocated_events(events: DataFrame, kinds=KINDS) -> DataFrame:
+    """Events of the given kinds that lack a coordinate: ``event_type, message_id, user_id, event_time, date``."""
+    return events.where(F.col("event_type").isin(*kinds) & ~_located()).select(
+        "event_type",
+        F.col("event.message_id").alias("message_id"),
+        actor_text().alias("user_id"),
+        parse_utc_time(event_time_text()).alias("event_time"),
+        "date",
+    )
+
+
 def message_points(events: DataFrame, require_sender: bool = False) -> DataFrame:
     """Located messages reduced to what geotagged jobs need.
 

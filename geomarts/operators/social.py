@@ -185,31 +185,33 @@ def nearby_pairs(
     )
 
 
+def with_shared_channels(pairs: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add ``shared_channels``, the number of channels both users of a pair subscribe to, 0 for none.
+
+    ``channels`` has ``user_id, channels``. The lists are fetched for pairs that exist, so the
+    search for pairs moves only ids and positions.
+    """
+    left = channels.select(F.col("user_id").alias("user_left"), F.col("channels").alias("_l"))
+    right = channels.select(F.col("user_id").alias("user_right"), F.col("channels").alias("_r"))
+    common = F.size(F.array_intersect("_l", "_r"))
+    both = pairs.join(left, "user_left", "left").join(right, "user_right", "left")
+    return both.withColumn("shared_channels", F.when(common > 0, common).otherwise(0).cast("bigint")).drop("_l", "_r")
+
+
 def recommendation_candidates(
     locations: DataFrame, channels: DataFrame, radius_km: float = 1.0, same_zone: bool = True
 ) -> DataFrame:
     """Nearby pairs that share at least one channel.
 
-    Channel sets are attached to the users before the radius join, so the
-    overlap test is a residual filter on each candidate pair and the pairs are
-    never shuffled to fetch channels. Columns: ``user_left, user_right,
-    zone_id, distance_km, shared_channels`` and the left user's
+    Users without a channel take no part in the radius join. Columns: ``user_left,
+    user_right, zone_id, distance_km, shared_channels`` and the left user's
     ``city_timezone`` when ``locations`` has it.
     """
-    carry = ["channels"] + (["city_timezone"] if "city_timezone" in locations.columns else [])
-    located = locations.join(channels.select("user_id", "channels"), "user_id")
-    pairs = nearby_pairs(located, radius_km, same_zone, carry=carry)
-    pairs = pairs.where(F.arrays_overlap("l_channels", "r_channels"))
-    cols = [
-        "user_left",
-        "user_right",
-        "zone_id",
-        "distance_km",
-        F.size(F.array_intersect("l_channels", "r_channels")).cast("bigint").alias("shared_channels"),
-    ]
-    if "city_timezone" in locations.columns:
-        cols.append(F.col("l_city_timezone").alias("city_timezone"))
-    return pairs.select(*cols)
+    carry = ["city_timezone"] if "city_timezone" in locations.columns else []
+    subscribed = locations.join(channels.select("user_id"), "user_id", "left_semi")
+    pairs = with_shared_channels(nearby_pairs(subscribed, radius_km, same_zone, carry=carry), channels)
+    cols = ["user_left", "user_right", "zone_id", "distance_km", "shared_channels"]
+    return pairs.where("shared_channels > 0").select(*cols, *[F.col(f"l_{c}").alias(c) for c in carry])
 
 
 def exclude_contacts(pairs: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geomarts.operators import events as ev
 from geomarts.operators import quality
 from geomarts.operators.geotag import nearest_two_zones, nearest_zone as tag_nearest
+from geomarts.operators.last_known import with_last_positions
 from geomarts.plans import common
 from geomarts.sources.events import flatten_events
 
@@ -80,3 +81,10 @@ def zone_assignment_quality(spark: SparkSession, data_dir: str, far_km: float =
         F.max("distance_km").alias("max_km"),
         F.count_if(F.col("distance_km") > F.lit(far_km)).alias("far_events"),
     )
+
+
+def unlocated_event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events without coordinates at their user's last known position."""
+    raw = common.events(spark, data_dir)
+    messages = ev.geotagged_messages(raw, common.zones(spark, data_dir), require_sender=False)
+    return with_last_positions(ev.unlocated_events(raw), messages)

@@ -51,3 +51,16 @@ ZONE_ASSIGNMENT_QUALITY_SQL = EVENTS + """
 SELECT zone_id, count(*) AS events, avg(distance_km) AS avg_km, max(distance_km) AS max_km,
        count(*) FILTER (WHERE distance_km > 50.0::DOUBLE) AS far_events
 FROM tagged_events GROUP BY zone_id"""
+
+UNLOCATED_EVENT_POSITIONS_SQL = MESSAGES + """,
+bare AS (
+  SELECT row_number() OVER () AS rid, event_type, message_id, actor AS user_id, event_time, date FROM raw
+  WHERE event_type IN ('message', 'reaction', 'subscription') AND (lat IS NULL OR lon IS NULL)
+),
+placed AS (
+  SELECT b.rid, m.*, row_number() OVER (PARTITION BY b.rid ORDER BY m.event_time DESC, m.message_id DESC NULLS LAST,
+                                        m.zone_id DESC, m.lat DESC, m.lon DESC) AS rn
+  FROM bare b JOIN msgs m ON m.user_id = b.user_id AND m.event_time <= b.event_time
+)
+SELECT b.event_type, b.message_id, b.user_id, b.event_time, b.date, p.lat, p.lon, p.zone_id, p.event_time AS position_time
+FROM bare b LEFT JOIN placed p ON p.rid = b.rid AND p.rn = 1"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from geomarts.operators import mobility as mob
 from geomarts.operators import social as soc
 from geomarts.plans import common
 from geomarts.sources.events import narrow_events
-from geomarts.sources.layout import ensure_checkpoint_dir
+from geomarts.sources.layout import checkpointed
 
 MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
@@ -25,12 +27,6 @@ def last_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return checkpointed(mob.last_location(ev.geotagged_messages(raw, zones, require_sender=True)))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint directory and read back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def _locations(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
     raw = raw if raw is not None else common.events(spark, data_dir)
     return last_locations(raw, common.zones(spark, data_dir))
@@ -67,7 +63,7 @@ def nearby_pairs(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
 def shared_channel_pairs(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Nearby pairs that share a channel, with the number shared."""
     raw = common.events(spark, data_dir)
-    pairs = soc.recommendation_candidates(_locations(spark, data_dir, raw), soc.user_channels(raw), radius_km)
+    pairs = soc.recommendation_candidates(_locations(spark, data_dir, raw), checkpointed(soc.user_channels(raw)), radius_km)
     return pairs.select("user_left", "user_right", "zone_id", "shared_channels")
 
 
@@ -78,7 +74,7 @@ def recommend(raw: DataFrame, zones: DataFrame, radius_km: float = 1.0, same_zon
 
 def recommend_from(raw: DataFrame, locations: DataFrame, radius_km: float = 1.0, same_zone: bool = True) -> DataFrame:
     """As :func:`recommend`, from users' last locations already computed."""
-    pairs = soc.recommendation_candidates(locations, soc.user_channels(raw), radius_km, same_zone)
+    pairs = soc.recommendation_candidates(locations, checkpointed(soc.user_channels(raw)), radius_km, same_zone)
     return soc.exclude_contacts(pairs, soc.contact_edges(raw))
 
 
@@ -166,6 +162,35 @@ def nearest_recommendations_per_user(spark: SparkSession, data_dir: str, k: int
     )
 
 
+def friend_recommendation_backtest(spark: SparkSession, data_dir: str, horizon_days: int = 180) -> DataFrame:
+    """How many pairs recommended ``horizon_days`` before the log's end have written to each other since."""
+    last = common.latest_date(spark, data_dir)
+    cutoff = (last or dt.date(1970, 1, 1)) - dt.timedelta(days=horizon_days)
+    return backtest(common.events(spark, data_dir), common.zones(spark, data_dir), cutoff)
+
+
+def backtest(raw: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float = 1.0) -> DataFrame:
+    """Compare recommendations as of ``cutoff`` with what followed, per zone.
+
+    Candidates are pairs nearby at the cutoff without a direct message until then; those
+    sharing a channel would have been recommended. Only rows up to the cutoff decide this.
+    Columns: ``zone_id, recommended, recommended_contacted, others, others_contacted``, where
+    contacted pairs exchanged a direct message after the cutoff.
+    """
+    past, later = raw.where(F.col("date") <= F.lit(cutoff)), raw.where(F.col("date") > F.lit(cutoff))
+    near = soc.nearby_pairs(last_locations(past, zones), radius_km).select("user_left", "user_right", "zone_id")
+    candidates = soc.with_shared_channels(soc.exclude_contacts(near, soc.contact_edges(past)), checkpointed(soc.user_channels(past)))
+    wrote = soc.contact_edges(later).select(F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(True).alias("_wrote"))
+    known = candidates.join(wrote, ["user_left", "user_right"], "left")
+    shared, contacted = F.col("shared_channels") > 0, F.col("_wrote").isNotNull()
+    return known.groupBy("zone_id").agg(
+        F.count_if(shared).alias("recommended"),
+        F.count_if(shared & contacted).alias("recommended_contacted"),
+        F.count_if(~shared).alias("others"),
+        F.count_if(~shared & contacted).alias("others_contacted"),
+    )
+
+
 def channel_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` channels most subscribed among their contacts and not yet their own."""
     return soc.channel_recommendations(common.events(spark, data_dir), k)

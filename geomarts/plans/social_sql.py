@@ -76,3 +76,22 @@ NEAREST_RECOMMENDATIONS_PER_USER_SQL = MESSAGES + LAST_LOCATION + SOCIAL + pairs
 SELECT user_id, CAST(rank AS INTEGER) AS rank, partner_id, distance_km FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY distance_km, partner_id) AS rank FROM sides
 ) WHERE rank <= 5"""
+
+# The recommendations of a log that ends at the cutoff, then the direct messages after it.
+_CUTOFF = "(SELECT max(date) - 180 FROM social_events)"
+_PAST = RAW.replace("FROM social_events", f"FROM social_events WHERE date <= {_CUTOFF}")
+
+FRIEND_RECOMMENDATION_BACKTEST_SQL = MESSAGES.replace(RAW, _PAST) + LAST_LOCATION + SOCIAL + pairs() + f""",
+later AS (
+  SELECT DISTINCT CAST(event.message_from AS VARCHAR) AS u, CAST(event.message_to AS VARCHAR) AS v FROM social_events
+  WHERE event_type = 'message' AND date > {_CUTOFF}
+),
+known AS (
+  SELECT n.zone_id, s.user_left IS NOT NULL AS rec,
+         EXISTS (SELECT 1 FROM later WHERE (u = n.user_left AND v = n.user_right) OR (u = n.user_right AND v = n.user_left)) AS wrote
+  FROM near n LEFT JOIN shared s USING (user_left, user_right)
+  WHERE NOT EXISTS (SELECT 1 FROM contacts c WHERE c.u1 = n.user_left AND c.u2 = n.user_right)
+)
+SELECT zone_id, count(*) FILTER (WHERE rec) AS recommended, count(*) FILTER (WHERE rec AND wrote) AS recommended_contacted,
+       count(*) FILTER (WHERE NOT rec) AS others, count(*) FILTER (WHERE NOT rec AND wrote) AS others_contacted
+FROM known GROUP BY zone_id"""

@@ -6,15 +6,13 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators.partitioning import spread
 from geomarts.sources.cities import read_city_centres, read_city_time_zones, zone_dimension
 from geomarts.sources.events import read_social_events
-from geomarts.sources.layout import table_path, work_dir
+from geomarts.sources.layout import checkpointed, table_path, work_dir
 from geomarts.sources.sinks import read_snapshot, write_snapshot
 
 EVENTS = "social_events"
@@ -70,14 +68,9 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def publish(spark: SparkSession, shared: DataFrame, build: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
     """Build a table from ``shared``, publish it as a snapshot and return it read back.
 
-    ``shared`` (for example the geotagged messages) feeds several branches of
-    the plan; it is persisted for the duration of the write, memory first and
-    spilling to disk, so the scan and the geotagging run once instead of once
-    per branch. A lost executor only costs recomputing its cached blocks.
+    ``shared`` (for example the geotagged messages) feeds several branches of the plan.
+    It is written to shared storage first, so the scan and the geotagging run once and a
+    lost executor repeats neither.
     """
-    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_snapshot(build(shared), path)
-    finally:
-        shared.unpersist()
+    write_snapshot(build(checkpointed(shared)), path)
     return read_snapshot(spark, path)

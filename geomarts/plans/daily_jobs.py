@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import activity
 from geomarts.operators import events as ev
+from geomarts.operators.mobility import last_location
 from geomarts.plans import common, layer_jobs, social_jobs
 from geomarts.plans.user_jobs import build_user_mart
 from geomarts.sources.events import narrow_events
+from geomarts.sources.layout import checkpointed
 from geomarts.sources.sinks import read_snapshot, write_snapshot
 
 
@@ -55,29 +56,18 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     as_of = as_of if as_of is not None else common.logical_run_time(spark, data_dir)
     layer_path = f"{base}/geo_events"
     layer_jobs.write_geo_events(spark, data_dir, layer_path)
-    layer = spark.read.parquet(layer_path)
+    layer = layer_jobs.read_geo_events(spark, layer_path)
 
-    msgs = layer_messages(layer).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_snapshot(build_user_mart(msgs), f"{base}/user_mart")
-    finally:
-        msgs.unpersist()
+    msgs = checkpointed(layer_messages(layer))
+    write_snapshot(build_user_mart(msgs), f"{base}/user_mart")
     write_snapshot(activity.zone_mart(layer_events(layer)), f"{base}/zone_mart")
 
     fields = ("message_from", "message_to", "user", "subscription_channel")
     raw = narrow_events(common.events(spark, data_dir), fields)
-    locations = social_jobs.checkpointed(
-        layer_messages(layer).groupBy("user_id").agg(
-            F.max_by(
-                F.struct("lat", "lon", "zone_id", "city_timezone", "event_time"),
-                F.struct("event_time", "message_id", "zone_id", "lat", "lon"),
-            ).alias("_l")
-        ).select("user_id", "_l.*")
-    )
-    recs = social_jobs.recommend_from(raw, locations)
+    recs = social_jobs.recommend_from(raw, checkpointed(last_location(msgs)))
     write_snapshot(social_jobs.build_friend_recommendations(recs, as_of), f"{base}/friend_recommendation_mart")
     marts = ("user_mart", "zone_mart", "friend_recommendation_mart")
-    return {"geo_events": spark.read.parquet(layer_path)} | {name: read_snapshot(spark, f"{base}/{name}") for name in marts}
+    return {"geo_events": layer_jobs.read_geo_events(spark, layer_path)} | {name: read_snapshot(spark, f"{base}/{name}") for name in marts}
 
 
 def refresh_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:

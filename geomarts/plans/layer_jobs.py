@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
-from geomarts.sources.sinks import clear_dates, overwrite_dates
+from geomarts.sources.parts import read_parts, write_parts
 
 LAYER_COLUMNS = [
     "event_type", "message_id", "user_id", "message_to", "subscription_channel", "event_time",
     "lat", "lon", "zone_id", "city", "city_timezone", "date",
 ]
+LAYER_SCHEMA = (
+    "event_type string, message_id bigint, user_id string, message_to bigint, subscription_channel bigint, event_time timestamp_ntz, "
+    "lat double, lon double, zone_id int, city string, city_timezone string, date date, distance_km double"
+)
 
 
 def build_geo_events(events: DataFrame, zones: DataFrame, with_distance: bool = False) -> DataFrame:
@@ -34,47 +38,47 @@ def build_geo_events(events: DataFrame, zones: DataFrame, with_distance: bool =
 def write_geo_events(spark: SparkSession, data_dir: str, path: str, first_date=None, last_date=None) -> None:
     """Geotag the log (optionally a date range) and replace the dates of that range.
 
-    A stored date that no longer has a located event is emptied, since a write by
-    date only replaces dates that it has rows for.
+    Dates are the parts of the layer: readers see the old ones until all new ones are
+    complete. A stored date that no longer has a located event is emptied.
     """
     raw = common.events(spark, data_dir, first_date, last_date, spread_by=("date",))
     layer = build_geo_events(raw, common.zones(spark, data_dir), with_distance=True)
-    overwrite_dates(layer, path)
-    stored = spark.read.parquet(path)
+    stored = read_geo_events(spark, path, first_date, last_date)
+    dates = raw.select("date").unionByName(stored.select("date")).distinct()
+    write_parts(layer, dates, path, "date", time.time_ns())
+
+
+def read_geo_events(spark: SparkSession, path: str, first_date=None, last_date=None) -> DataFrame:
+    """The layer at ``path``, with ``distance_km``; empty if it was never written."""
+    layer = read_parts(spark, path, LAYER_SCHEMA, "date")
     in_range = [F.col("date") >= F.lit(first_date)] * (first_date is not None) + [F.col("date") <= F.lit(last_date)] * (last_date is not None)
-    days = reduce(DataFrame.where, in_range, stored).select("date").distinct()
-    located = ev.located_events(raw).select("date").distinct()
-    clear_dates(layer, path, [r["date"] for r in days.join(located, "date", "left_anti").collect()])
+    return reduce(DataFrame.where, in_range, layer)
 
 
 def geo_events_layer(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the city-tagged layer for every date of the log and return it."""
     path = path or common.output_path(spark, data_dir, "geo_events")
     write_geo_events(spark, data_dir, path)
-    return spark.read.parquet(path).select(*LAYER_COLUMNS)
+    return read_geo_events(spark, path).select(*LAYER_COLUMNS)
 
 
 def rerun_date(spark: SparkSession, data_dir: str, path: str, day) -> DataFrame:
-    """Rebuild partition ``day`` of the layer from that partition of the log only.
+    """Rebuild date ``day`` of the layer from that partition of the log only.
 
-    Dynamic partition overwrite replaces that one directory; every other date
-    stays byte for byte. Running it again gives the same partition.
+    Every other date keeps its files. Running it again gives the same rows.
     """
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     write_geo_events(spark, data_dir, path, first_date=day, last_date=day)
-    return spark.read.parquet(path).where(F.col("date") == F.lit(day)).select(*LAYER_COLUMNS)
+    return read_geo_events(spark, path, day, day).select(*LAYER_COLUMNS)
 
 
 def geo_events_date_rerun(spark: SparkSession, data_dir: str, day=None, path: str | None = None) -> DataFrame:
     """Rebuild one date of the layer after late rows (default: the latest date).
 
-    When the layer does not exist yet it is built first, so the rerun always
-    acts on a complete layer.
+    An empty or missing layer is built first, so the rerun acts on a complete layer.
     """
     path = path or common.output_path(spark, data_dir, "geo_events")
     day = day or common.latest_date(spark, data_dir)
-    try:
-        spark.read.parquet(path).limit(1).count()
-    except AnalysisException:
+    if read_geo_events(spark, path).isEmpty():
         write_geo_events(spark, data_dir, path)
     return rerun_date(spark, data_dir, path, day)

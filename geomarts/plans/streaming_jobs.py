@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.operators import mobility
 from geomarts.plans import common
-from geomarts.plans.layer_jobs import LAYER_COLUMNS
+from geomarts.plans.layer_jobs import LAYER_COLUMNS, LAYER_SCHEMA
 from geomarts.streaming import jobs as sj
 from geomarts.streaming.source import event_stream, run_to_end
 
@@ -26,14 +26,14 @@ def streaming_geotag_events(spark: SparkSession, data_dir: str, max_files_per_tr
     table, ckpt = _paths(spark, data_dir, "geotag_events")
     stream = event_stream(spark, data_dir, max_files_per_trigger)
     run_to_end(sj.geotag_stream(stream, common.zones(spark, data_dir), table, ckpt))
-    return spark.read.parquet(table).select(*LAYER_COLUMNS)
+    return spark.read.schema(LAYER_SCHEMA).parquet(table).select(*LAYER_COLUMNS)
 
 
 def streaming_contact_edges(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Grow the symmetric contact edge list as direct messages arrive."""
     table, ckpt = _paths(spark, data_dir, "contact_edges")
     run_to_end(sj.contact_edge_stream(event_stream(spark, data_dir, max_files_per_trigger), table, ckpt))
-    return spark.read.parquet(table).select("u1", "u2")
+    return spark.read.schema("u1 string, u2 string").parquet(table)
 
 
 def streaming_message_dedupe(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writers: whole snapshots and date partitions, both safe to rerun."""
+"""Tables that are replaced as a whole, safe to rerun and to interrupt."""
 
 from __future__ import annotations
 
@@ -24,23 +24,3 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete snapshot of the table at ``path``."""
     name = spark.read.schema("name string").parquet(f"{path}/published").agg(F.max("name")).first()[0]
     return spark.read.parquet(f"{path}/{name}")
-
-
-def clear_dates(rows: DataFrame, path: str, dates: list, partition_col: str = "date") -> None:
-    """Leave no rows for ``dates`` in a table partitioned by date; ``rows`` gives the columns."""
-    for day in dates:
-        rows.drop(partition_col).where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
-
-
-def overwrite_dates(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present in ``df``.
-
-    Dynamic partition overwrite is set on the write itself, so other dates in
-    the table are untouched and rerunning a date gives the same partition.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )

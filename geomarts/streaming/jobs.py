@@ -18,6 +18,7 @@ from geomarts.operators import activity
 from geomarts.operators import events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.operators.social import direct_messages
+from geomarts.sources.layout import checkpointed
 from geomarts.sources.parts import is_written, read_parts, write_parts
 from geomarts.streaming.merge import BUCKET, upsert_best
 
@@ -98,11 +99,8 @@ def message_dedupe_stream(
     arriving later replaces the kept one. Read the result with :func:`read_kept_messages`."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tagged = nearest_zone(ev.message_points(df, require_sender=require_sender), zones).persist()
-        try:
-            merge_messages(tagged, path, batch_id, bucket_width)
-        finally:
-            tagged.unpersist()
+        tagged = checkpointed(nearest_zone(ev.message_points(df, require_sender=require_sender), zones))
+        merge_messages(tagged, path, batch_id, bucket_width)
 
     return _foreach(stream, batch, checkpoint, trigger)
 
@@ -130,28 +128,25 @@ def zone_daily_count_stream(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        geo = nearest_zone(ev.located_events(df), zones).persist()
-        try:
-            messages = geo.where(F.col("event_type") == "message")
-            merge_messages(messages, kept_path, batch_id, bucket_width)
-            others = geo.where(F.col("event_type") != "message").select(
-                "event_type", "date", "zone_id", F.lit(int(batch_id)).cast("long").alias("batch")
-            )
-            if not is_written(spark, others_path, OTHERS_SCHEMA, "batch", batch_id):
-                write_parts(others, others, others_path, "batch", batch_id)
-
-            before = read_parts(spark, kept_path, KEPT_SCHEMA, BUCKET, before=batch_id)
-            moved = before.join(messages.select("message_id"), "message_id", "left_semi").select("date")
-            touched = geo.select("date").union(moved).distinct()
-            days = [r["date"] for r in touched.collect()]
-            kept = read_parts(spark, kept_path, KEPT_SCHEMA, BUCKET).select(
-                F.lit("message").alias("event_type"), "date", "zone_id", F.col("user_id").cast("long").alias("message_from")
-            )
-            stored = read_parts(spark, others_path, OTHERS_SCHEMA, "batch").drop("batch")
-            rows = kept.unionByName(stored, allowMissingColumns=True).where(F.col("date").isin(days))
-            write_parts(activity.zone_daily_counts(rows).select(*DAILY_COLUMNS), touched, path, "date", batch_id)
-        finally:
-            geo.unpersist()
+        geo = checkpointed(nearest_zone(ev.located_events(df), zones))
+        messages = geo.where(F.col("event_type") == "message")
+        merge_messages(messages, kept_path, batch_id, bucket_width)
+        others = geo.where(F.col("event_type") != "message").select(
+            "event_type", "date", "zone_id", F.lit(int(batch_id)).cast("long").alias("batch")
+        )
+        if not is_written(spark, others_path, OTHERS_SCHEMA, "batch", batch_id):
+            write_parts(others, others, others_path, "batch", batch_id)
+
+        before = read_parts(spark, kept_path, KEPT_SCHEMA, BUCKET, before=batch_id)
+        moved = before.join(messages.select("message_id"), "message_id", "left_semi").select("date")
+        touched = geo.select("date").union(moved).distinct()
+        days = [r["date"] for r in touched.collect()]
+        kept = read_parts(spark, kept_path, KEPT_SCHEMA, BUCKET).select(
+            F.lit("message").alias("event_type"), "date", "zone_id", F.col("user_id").cast("long").alias("message_from")
+        )
+        stored = read_parts(spark, others_path, OTHERS_SCHEMA, "batch").drop("batch")
+        rows = kept.unionByName(stored, allowMissingColumns=True).where(F.col("date").isin(days))
+        write_parts(activity.zone_daily_counts(rows).select(*DAILY_COLUMNS), touched, path, "date", batch_id)
 
     return _foreach(stream, batch, checkpoint, trigger)
 

@@ -6,13 +6,14 @@ import os
 
 import pytest
 
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 import compare
-from geomarts.operators import events as ev, mobility
-from geomarts.plans import common, layer_jobs, social_jobs
+from geomarts.operators import events as ev, mobility, social
+from geomarts.plans import common, layer_jobs, social_jobs, user_jobs, zone_jobs
 from geomarts.sources.events import read_social_events
-from geomarts.sources.sinks import overwrite_dates, read_snapshot, write_snapshot
+from geomarts.sources.sinks import read_snapshot, write_snapshot
 
 
 def _files(path: str) -> dict:
@@ -45,13 +46,13 @@ def test_date_without_located_events_is_emptied(spark, data_root, scratch):
     d, changed, path = f"{data_root}/sf0.001", f"{scratch}/changed", f"{scratch}/layer"
     day = common.latest_date(spark, d)
     layer_jobs.write_geo_events(spark, d, path)
-    kept = spark.read.parquet(path).where(F.col("date") != day).count()
+    kept = layer_jobs.read_geo_events(spark, path).where(F.col("date") != day).count()
     for name in ("city_centres", "city_time_zones"):
         spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{changed}/{name}.parquet")
     log = spark.read.parquet(f"{d}/social_events.parquet")
     log.withColumn("lat", F.when(F.col("date") != day, F.col("lat"))).write.parquet(f"{changed}/social_events.parquet")
     assert layer_jobs.rerun_date(spark, changed, path, day).count() == 0
-    assert spark.read.parquet(path).count() == kept
+    assert layer_jobs.read_geo_events(spark, path).count() == kept
 
 
 def test_date_rerun_leaves_other_dates_untouched(spark, data_root, scratch):
@@ -63,14 +64,14 @@ def test_date_rerun_leaves_other_dates_untouched(spark, data_root, scratch):
     first = compare.spark_rows(layer_jobs.rerun_date(spark, d, path, day))
     second = compare.spark_rows(layer_jobs.rerun_date(spark, d, path, day))
     after = _files(path)
-    tag = f"date={day.isoformat()}"
-    assert {k: v for k, v in before.items() if not k.startswith(tag)} == {k: v for k, v in after.items() if not k.startswith(tag)}
+    new = {k for k in after if k.startswith("rows") and k not in before}
+    assert before.items() <= after.items() and new and all(f"date={day.isoformat()}" in k for k in new)
     assert first == second and sum(first.values()) > 0
 
 
 def test_date_range_read_prunes_partitions(spark, data_root, scratch):
     raw = read_social_events(spark, f"{data_root}/sf0.001/social_events.parquet")
-    overwrite_dates(raw.where(F.col("date") < "2024-02-01"), f"{scratch}/events")
+    raw.where(F.col("date") < "2024-02-01").write.partitionBy("date").parquet(f"{scratch}/events")
     part = read_social_events(spark, f"{scratch}/events", "2024-01-10", "2024-01-12")
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
@@ -87,6 +88,22 @@ def test_geotagging_neither_joins_nor_shuffles_large_inputs(spark, data_root):
     assert plan.count("Exchange") == 1  # only the repartition made by this test
 
 
+def test_channel_lists_stay_out_of_the_radius_join(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    channels = social.user_channels(common.events(spark, d))
+    places = spark.createDataFrame([("1", 0.0, 0.0, 1)], "user_id string, lat double, lon double, zone_id int")
+    plan = social.recommendation_candidates(places, channels)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert copied and not any("channels" in line for line in copied)
+
+
+def test_marts_keep_nothing_on_executors(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", None)
+    monkeypatch.setattr(DataFrame, "cache", None)
+    user_jobs.user_mart(spark, f"{data_root}/sf0.001", path=f"{scratch}/um")
+    zone_jobs.zone_mart(spark, f"{data_root}/sf0.001", path=f"{scratch}/zm")
+
+
 def test_radius_join_is_an_equi_join(spark, data_root):
     plan = social_jobs.nearby_pairs(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

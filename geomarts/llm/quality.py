@@ -37,30 +37,24 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(w: Column) -> Column:
     """How many words lie in windows of three words that occur twice or more in the array ``w``.
 
-    Each window is a 64-bit hash. Only where two are equal are the hashes sorted, with
-    the window's place in their lowest bits, to find the places that repeat.
+    Each window is a 64-bit hash. Only where two are equal are the hashes sorted, each with
+    its window's place, to find the places that repeat.
     """
     n = F.size(w)
     hashes = F.when(n < 3, F.array().cast("array<bigint>")).otherwise(
         F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
     )
 
-    def covered(h: Column, places: Column) -> Column:
-        def count(s: Column) -> Column:
-            same = lambda x, y: F.coalesce(x.bitwiseXOR(y) <= places, F.lit(False)) & (x.bitwiseXOR(y) >= 0)
-            twice = F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1)))
-            at = F.array_sort(F.transform(twice, lambda x: x.bitwiseAND(places)))
-            start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end"))
-            add = lambda a, x: F.struct((a["words"] + x + 3 - F.greatest(a["end"], x)).alias("words"), (x + 3).alias("end"))
-            return F.aggregate(at, start, add, lambda a: a["words"])
-
-        packed = F.transform(h, lambda x, i: x.bitwiseAND(F.bitwise_not(places)).bitwiseOR(i.cast("long")))
-        return _let(F.sort_array(packed), count)
+    def covered(s: Column) -> Column:
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(s, i)["hash"], F.lit(False))
+        at = F.array_sort(F.transform(F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["at"]))
+        start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
+        add = lambda a, x: F.struct((a["words"] + x + 3 - F.greatest(a["end"], x)).alias("words"), (x + 3).alias("end"))
+        return F.aggregate(at, start, add, lambda a: a["words"].cast("long"))
 
     def of(h: Column) -> Column:
-        bits = F.length(F.bin(F.size(h).cast("long")))
-        places = F.expr("1L") * F.pow(F.lit(2.0), bits).cast("long") - 1
-        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(_let(places, lambda p: covered(h, p)))
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(_let(placed, covered))
 
     return _let(hashes, of)
 
@@ -169,13 +163,14 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def _core(rows: DataFrame) -> DataFrame:
     """The ``CORE`` share of each group's rows with the smallest ``d2``."""
-    limits = rows.groupBy("_group").agg(F.percentile_approx("d2", CORE, 100_000).alias("_limit"))
+    limits = stored(rows.groupBy("_group").agg(F.percentile_approx("d2", CORE, 100_000).alias("_limit")), "core-limits")
     return rows.join(limits, "_group").where("d2 <= _limit").drop("_limit", "d2")
 
 
 def _concentrated(rows: DataFrame, languages: DataFrame | None = None) -> DataFrame:
     """Estimates of each group from its core, drawn towards ``languages`` if given."""
-    middle = rows.groupBy("_group").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"_{x}") for x in FEATURES))
+    # One row a group, written first: joined from there, a large group's rows stay where they are.
+    middle = stored(rows.groupBy("_group").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"_{x}") for x in FEATURES)), "group-medians")
     near = sum(((F.col(x) - F.col(f"_{x}")) / F.lit(s)) ** 2 for x, s in FEATURES.items())
     estimates = stored(_estimates(_core(rows.join(middle, "_group").select(*rows.columns, near.alias("d2"))), languages), "estimates")
     falling = True

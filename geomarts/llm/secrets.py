@@ -109,13 +109,15 @@ class SecretJudge:
         return judged.select(*names, F.get(vector_to_array("_probability"), F.lit(1)).alias("probability"))
 
 
-def learn_findings(findings: DataFrame, most: int = MOST_FINDINGS, seed: int = 3) -> SecretJudge:
+def learn_findings(findings: DataFrame, most: int = MOST_FINDINGS, seed: int = 3) -> SecretJudge | None:
     """Train on labelled findings: ``value, before, after, path`` and ``secret`` (0 or 1).
 
-    At most ``most`` are used, those with the smallest hashes. Both labels must occur.
+    At most ``most`` are used, those with the smallest hashes. Nothing is learned from none.
     """
     usable = findings.where("value != '' and secret is not null")
     sample = stored(usable.orderBy(F.xxhash64("value", "before", "after"), "value").limit(most), "findings")
+    if sample.isEmpty():
+        return None
     known = dictionary(sample)
     numbers = ["_length", "_changes", "_digits", "_capitals", "_variety", "_covered", "_assigned"]
     forest = RandomForestClassifier(
@@ -132,8 +134,10 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, limit: float = 0.5, **col
     Returns ``doc_id, start, length, kind`` (its first four characters), ``value_sha256``
     (so that findings can be matched without copying secrets), ``probability`` and
     ``secret``. Null and empty texts have no candidates; repeated rows are each reported.
+    Without findings to learn from, ``probability`` and ``secret`` are null.
     """
-    judged = learn_findings(findings).judge(candidates(docs, **columns))
+    judge, found = learn_findings(findings), candidates(docs, **columns)
+    judged = judge.judge(found) if judge else found.withColumn("probability", F.lit(None).cast("double"))
     return judged.select(
         "doc_id", "start", F.length("value").alias("length"), F.left("value", F.lit(4)).alias("kind"),
         F.sha2("value", 256).alias("value_sha256"), "probability", (F.col("probability") >= limit).alias("secret"),

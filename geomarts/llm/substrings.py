@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from geomarts.llm.common import read_table, stored
 
-#: A unit: up to the end of a sentence or line, with the white space after it.
-_UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*", re.S)
+#: A unit: up to the end of a sentence or line, with the white space after it. Marks within a word end no sentence.
+_UNIT = re.compile(r"(?:[^\n.!?]++|[.!?]++(?!\s))*+[.!?]*+\s*+")
 #: Words that a unit needs to count as repeated by itself; shorter ones only join what surrounds them.
 UNIT_WORDS = 4
 

@@ -1,31 +1,35 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. One page of each host serves as its outline; every
-other page's DOM tree is aligned with it by simple tree matching (the largest common
-tree that keeps labels and order). Nodes whose text is the same on nearly all aligned
-pages belong to the template. What varies is content, unless it lies in a part of the
-page that is never the article, such as a menu, an advert or the comments.
+Pages of one host that are built alike share a template. A few of them serve as outlines;
+every other page's DOM tree is aligned with theirs, matching equal subtrees first and then
+elements of the same kind in order. Text that comes back at the same place on most pages
+belongs to the template. What varies is content, unless it lies in a part of the page that
+is never the article, such as a menu, an advert or the comments.
 """
 
 from __future__ import annotations
 
-import json
 import re
-import zlib
+from bisect import bisect_left
+from collections import defaultdict, deque
 from functools import lru_cache
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm.common import read_table, stored
 
-#: Share of the aligned pages on which a node must have the outline's text to be template, and pages needed to tell.
-CONSTANT, LEAST_PAGES = 0.9, 5
+#: Share of the compared pages on which a text must return to be template, and pages needed to tell.
+CONSTANT, LEAST_PAGES = 0.5, 2
+#: Pages of one host and layout that the others are aligned with.
+OUTLINES = 3
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*+>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: A comment, a tag or a declaration. Quotes only count after an equals sign, and a tag that never ends goes on to the page's end.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements without an end tag; elements whose content is not markup; elements that are never part of an article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,7 +39,7 @@ _APART = frozenset("nav footer aside form script style head title noscript ifram
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an element of the same kind, or of the kinds named, ends.
 _ENDED_BY = {"li": {"li"}, "p": {"p", "div", "ul", "ol", "table", "section", "article", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "footer", "aside", "nav", "form", "header", "hr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
-#: Elements that hold the parts of a page; others with the same label under one parent count as one repeated node.
+#: Elements that hold the parts of a page.
 _PARTS = frozenset("div section article aside main nav header footer ul ol table form".split())
 #: Words in a class, id or role that mark a part which is never the article.
 _MARKS = frozenset(
@@ -45,17 +49,29 @@ _MARKS = frozenset(
 )
 
 
+#: For each element, the open ones that it ends.
+_ENDS = {name: [x for x, by in _ENDED_BY.items() if name in by] for name in set().union(*_ENDED_BY.values())}
+#: Tags that shape a page's upper levels.
+_FRAME = re.compile(r"<(/?)(div|section|article|aside|nav|main|header|footer|form)\b([^>]*+)", re.I)
+
+
 class Page:
-    """A page's tree, with like siblings merged, and its text blocks in order."""
+    """A page's tree and its blocks of text in order.
 
-    def __init__(self, html: str):
-        self.labels, self.parents, self.apart = ["#"], [-1], [False]
-        self.children: list[dict[str, int]] = [{}]
+    Nodes are numbered in page order, the page itself being 0. ``blocks`` holds the block
+    element of each text and the text.
+    """
+
+    def __init__(self, html: str, marks: frozenset[str] = _MARKS):
+        self.labels, self.parents, self.children = ["#"], [-1], [[]]
+        self.apart, self.in_region, self.paths = [False], [False], [0]
         self.blocks: list[tuple[int, str]] = []
-        self.regions: set[int] = set()
-        self._open, self._text, self._at = [(0, "#")], [], 0
-        position = 0
-        skip = 0
+        self._marks = marks
+        # Open elements: node, name and the nearest block element; and how many of each name are open.
+        self._open: list[tuple[int, str, int]] = [(0, "#", 0)]
+        self._count: dict[str, int] = defaultdict(int)
+        self._text: list[str] = []
+        self._at = position = skip = 0
         for found in _TAG.finditer(html):
             if found.start() < skip:
                 continue
@@ -74,9 +90,10 @@ class Page:
         self._finish()
 
     def _add(self, text: str) -> None:
-        if text and not self.apart[self._open[-1][0]]:
+        node, _, block = self._open[-1]
+        if text and not self.apart[node]:
             if not self._text:
-                self._at = next(n for n, name in reversed(self._open) if name not in _INLINE)
+                self._at = block
             self._text.append(text)
 
     def _finish(self) -> None:
@@ -84,171 +101,209 @@ class Page:
             self.blocks.append((self._at, text))
         self._text = []
 
+    def _close(self, first: int) -> None:
+        for _, name, _ in self._open[first:]:
+            self._count[name] -= 1
+        del self._open[first:]
+
     def _start(self, name: str, attributes: str) -> None:
         if name == "br":
             self._text += [" "] if self._text else []
             return
         if name not in _INLINE:
             self._finish()
-            for i in range(len(self._open) - 1, 0, -1):
+            for i in range(len(self._open) - 1, 0, -1) if any(self._count[x] for x in _ENDS.get(name, ())) else ():
                 if name in _ENDED_BY.get(self._open[i][1], ()):
-                    del self._open[i:]
+                    self._close(i)
                     break
                 if self._open[i][1] in _PARTS:
                     break
         if name in _VOID:
             return
-        parent = self._open[-1][0]
+        parent, _, block = self._open[-1]
         marks = " ".join(x for found in _NAMES.findall(attributes) for x in found if x) if "=" in attributes else ""
         label = f"{name}.{re.sub(r'[0-9]+', '', marks)}" if marks else name
-        node = self.children[parent].get(label) if name not in _PARTS or marks else None
-        if node is None:
-            node = len(self.labels)
-            inside = name == "header" and any(n in ("article", "main") for _, n in self._open)
-            apart = self.apart[parent] or name in _APART or (name == "header" and not inside)
-            if marks and name not in ("html", "body", "article", "main"):
-                apart = apart or not _MARKS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", marks).lower()))
-            self.labels.append(label)
-            self.parents.append(parent)
-            self.apart.append(apart)
-            self.children.append({})
-            self.children[parent][label if name not in _PARTS or marks else f"{label} {node}"] = node
-            if name in ("article", "main") and not apart:
-                self.regions.add(node)
-        self._open.append((node, name))
+        inside = name == "header" and (self._count["article"] or self._count["main"])
+        apart = self.apart[parent] or name in _APART or (name == "header" and not inside)
+        if marks and name not in ("html", "body", "article", "main"):
+            apart = apart or not self._marks.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", marks).lower()))
+        node = len(self.labels)
+        self.labels.append(label)
+        self.parents.append(parent)
+        self.children.append([])
+        self.children[parent].append(node)
+        self.apart.append(apart)
+        self.in_region.append(self.in_region[parent] or (name in ("article", "main") and not apart))
+        self.paths.append(hash_of(self.paths[parent], label))
+        self._open.append((node, name, block if name in _INLINE else node))
+        self._count[name] += 1
 
     def _end(self, name: str) -> None:
         if name not in _INLINE:
             self._finish()
+        if not self._count[name]:
+            return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][1] == name:
-                del self._open[i:]
+                self._close(i)
                 return
             if self._open[i][1] in _PARTS and name not in _PARTS and name not in ("body", "html"):
                 return
 
-    def shape(self) -> tuple[tuple[int, str], ...]:
-        return tuple(zip(self.parents, self.labels, strict=True))
+    def keys(self) -> list[int]:
+        """For each block, a hash of its text and of the elements it lies in."""
+        return [hash_of(self.paths[node], text) for node, text in self.blocks]
 
-    def texts(self) -> dict[int, int]:
-        """A checksum of all text in each node that has any."""
-        out: dict[int, int] = {}
+    def digests(self) -> list[int]:
+        """For each node, a hash of all that its subtree says."""
+        own: list[list[str]] = [[] for _ in self.labels]
         for node, text in self.blocks:
-            out[node] = zlib.crc32(text.encode("utf-8", "surrogatepass"), out.get(node, 0))
+            own[node].append(text)
+        out = [0] * len(self.labels)
+        for node in range(len(self.labels) - 1, -1, -1):
+            out[node] = hash_of(self.labels[node], *own[node], *(out[x] for x in self.children[node]))
         return out
 
-    def within(self, node: int, region: set[int]) -> bool:
-        while node >= 0 and node not in region:
-            node = self.parents[node]
-        return node >= 0
+    def main_text(self, template: frozenset[int]) -> str:
+        """The blocks that are neither template nor in a part that is never the article."""
+        region = any(self.in_region)
+        blocks = zip(self.keys() if template else [0] * len(self.blocks), self.blocks, strict=True)
+        return "\n".join(text for key, (node, text) in blocks if key not in template and (not region or self.in_region[node]))
 
 
-@lru_cache(maxsize=4096)
-def aligned(outline: tuple[tuple[int, str], ...], shape: tuple[tuple[int, str], ...]) -> dict[int, int]:
-    """Simple tree matching: for each matched node of ``shape``, its node in ``outline``."""
+def layout_of(html: str) -> int:
+    """A hash of the kinds of parts in the two upper levels of a page, however often each occurs."""
+    depth, found = 0, set()
+    for end, name, attributes in _FRAME.findall(html):
+        depth = max(depth - 1, 0) if end else depth + 1
+        if not end and depth <= 2:
+            marks = " ".join(x for found in _NAMES.findall(attributes) for x in found if x) if "=" in attributes else ""
+            found.add(f"{depth} {name.lower()} {re.sub(r'[0-9]+', '', marks)}")
+    return hash_of(*sorted(found))
+
+
+def hash_of(*parts: int | str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return xxhash.xxh64_intdigest("\0".join(map(str, parts)).encode("utf-8", "surrogatepass")) - 2**63
 
-    def children(tree: tuple[tuple[int, str], ...]) -> list[list[int]]:
-        out: list[list[int]] = [[] for _ in tree]
-        for node, (parent, _) in enumerate(tree):
-            if parent >= 0:
-                out[parent].append(node)
-        return out
 
-    below, under = children(outline), children(shape)
-
-    @lru_cache(maxsize=None)
-    def match(a: int, b: int) -> tuple[int, tuple]:
-        """The number of matched nodes of two subtrees, and the matched pairs of children."""
-        if outline[a][1] != shape[b][1]:
-            return 0, ()
-        best = [[(0, None)] * (len(under[b]) + 1)]
-        for x in below[a]:
-            above, row = best[-1], [(0, None)]
-            for j, y in enumerate(under[b]):
-                both = match(x, y)[0]
-                row.append(max((above[j + 1][0], above[j + 1][1]), (row[j][0], row[j][1]), (above[j][0] + both, (above[j][1], x, y)) if both else (0, None), key=lambda c: c[0]))
-            best.append(row)
-        return best[-1][-1][0] + 1, best[-1][-1][1]
-
-    found, waiting = {}, [(0, 0)]
-    while waiting:
-        a, b = waiting.pop()
-        found[b] = a
-        pairs = match(a, b)[1]
-        while pairs:
-            pairs, x, y = pairs
-            waiting.append((x, y))
-    return found
-
-
-@lru_cache(maxsize=1024)
-def _read_outline(outline: str) -> tuple[tuple[tuple[int, str], ...], dict[int, int]]:
-    nodes, texts = json.loads(outline)
-    return tuple((p, label) for p, label in nodes), {int(k): v for k, v in texts.items()}
-
-
-def outline_of(html: str) -> str:
-    """A page's tree and the checksums of its texts, as JSON."""
-    page = Page(html)
-    return json.dumps([page.shape(), page.texts()], ensure_ascii=False)
-
-
-def compared(html: str, outline: str) -> list[int]:
-    """The outline's nodes with text that this page also has: n + 1 if the text is the same, else -(n + 1).
-
-    Nothing for a page whose texts are all the same: a copy says nothing about the template.
+def matched_children(ours: list[int], theirs: list[int], own: Tree, other: Tree) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Pairs of children in order: those with equal subtrees, and between them those of the same kind.
+
+    Equal subtrees are matched by the longest sequence that both lists share, each
+    occurrence with the one of the same rank, in little more than linear time.
     """
-    nodes, texts = _read_outline(outline)
-    page = Page(html)
-    own = page.texts()
-    out = [n + 1 if texts[n] == own[node] else -n - 1 for node, n in aligned(nodes, page.shape()).items() if n in texts and node in own]
-    return out if any(n < 0 for n in out) else []
+    waiting: dict[int, deque[int]] = defaultdict(deque)
+    for j, y in enumerate(theirs):
+        waiting[other.digests[y]].append(j)
+    ends: list[int] = []
+    chains: list[tuple[int, int, tuple | None]] = []
+    for i, x in enumerate(ours):
+        if places := waiting.get(own.digests[x]):
+            j = places.popleft()
+            at = bisect_left(ends, j)
+            chain = (i, j, chains[at - 1] if at else None)
+            ends[at : at + 1], chains[at : at + 1] = [j], [chain]
+    equal, chain = [], chains[-1] if chains else None
+    while chain:
+        equal.append(chain[:2])
+        chain = chain[2]
+    equal.reverse()
+    alike, i, j = [], 0, 0
+    for stop_i, stop_j in [*equal, (len(ours), len(theirs))]:
+        places = defaultdict(deque)
+        for k in range(j, stop_j):
+            places[other.page.labels[theirs[k]]].append(k)
+        least = j
+        for k in range(i, stop_i):
+            left = places.get(own.page.labels[ours[k]])
+            while left and left[0] < least:
+                left.popleft()
+            if left:
+                least = left.popleft() + 1
+                alike.append((ours[k], theirs[least - 1]))
+        i, j = stop_i + 1, stop_j + 1
+    return [(ours[i], theirs[j]) for i, j in equal], alike
+
+
+class Tree:
+    """A page prepared for alignment."""
+
+    def __init__(self, html: str):
+        self.page = Page(html)
+        self.digests = self.page.digests()
+        self.own: dict[int, set[int]] = defaultdict(set)
+        for (node, _), key in zip(self.page.blocks, self.page.keys(), strict=True):
+            self.own[node].add(key)
+
+    def common(self, other: Tree) -> set[int]:
+        """Keys of the blocks that both pages have at matching places."""
+        found: set[int] = set()
+        waiting = [(0, 0)]
+        while waiting:
+            a, b = waiting.pop()
+            found |= self.own.get(a, _NOTHING) & other.own.get(b, _NOTHING)
+            equal, alike = matched_children(self.page.children[a], other.page.children[b], self, other)
+            waiting += equal + alike
+        return found
+
 
+_NOTHING: frozenset[int] = frozenset()
+_outline = lru_cache(maxsize=512)(Tree)
 
-def main_text(html: str, outline: str, template: frozenset[int]) -> str:
-    """The page's blocks that are neither template nor in a part that is never the article."""
-    page = Page(html)
-    if template:
-        nodes, _ = _read_outline(outline)
-        constant = {node for node, n in aligned(nodes, page.shape()).items() if n in template}
-    else:
-        constant = set()
-    return "\n".join(text for node, text in page.blocks if node not in constant and (not page.regions or page.within(node, page.regions)))
 
+def returning(html: str, outlines: list[str]) -> list[int] | None:
+    """Keys of the page's blocks that an outline also has at the matching place, after a zero for the page itself.
 
-def extract_text(pages: DataFrame) -> DataFrame:
+    An outline that has all that the page has is a copy of it and tells nothing; None if there is no other.
+    """
+    tree, found, told = Tree(html), set(), False
+    every = set(tree.page.keys())
+    for outline in map(_outline, outlines):
+        common = tree.common(outline)
+        if common != every:
+            told = True
+            found |= common
+    return [0, *sorted(found)] if told else None
+
+
+def extract_text(pages: DataFrame, marks: frozenset[str] = _MARKS) -> DataFrame:
     """The main text of each page: ``page_id, url, text, n_chars``.
 
-    ``pages`` has ``page_id, url, html``. Blocks of text are in page order, one a line,
+    ``pages`` has ``page_id, url, html``; ``marks`` are words in a class, id or role that tell
+    of a part which is never the article. Blocks of text are in page order, one a line,
     with single spaces. A null or empty page has an empty text. A page without a url or
     host is compared with the others of that kind; repeated rows each give a row; an
     empty table gives an empty result. A host of very many pages is spread over all
-    tasks, since pages are aligned with the outline one by one.
+    tasks, since pages are aligned with the outlines one by one.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.\-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
-    hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
-    @F.pandas_udf("string")
-    def outlines(html: pd.Series) -> pd.Series:
-        return html.map(outline_of)
+    @F.pandas_udf("long")
+    def layout(html: pd.Series) -> pd.Series:
+        return html.map(layout_of)
 
-    @F.pandas_udf("array<int>")
-    def compare(html: pd.Series, outline: pd.Series) -> pd.Series:
-        return pd.Series([compared(*row) for row in zip(html, outline, strict=True)])
+    @F.pandas_udf("array<long>")
+    def compare(html: pd.Series, outlines: pd.Series) -> pd.Series:
+        return pd.Series([returning(*row) for row in zip(html, outlines, strict=True)], dtype=object)
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, outline: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, o, frozenset(() if t is None else map(int, t))) for h, o, t in zip(html, outline, template, strict=True)])
-
-    first = hosted.where("html != ''").groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("html"), F.length("html"))).alias("_first"))
-    hosts = stored(first.select("host", outlines("_first").alias("outline")), "outlines")
-    nodes = hosted.join(hosts, "host").select("host", F.explode(compare("html", "outline")).alias("node"))
-    counts = nodes.groupBy("host", F.abs("node").alias("node")).agg(F.count(F.lit(1)).alias("pages"), F.count(F.when(F.col("node") > 0, 1)).alias("same"))
-    constant = counts.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= CONSTANT * F.col("pages")))
-    templates = constant.groupBy("host").agg(F.sort_array(F.collect_list(F.col("node") - 1)).alias("template"))
-    wrappers = stored(hosts.join(templates, "host", "left"), "wrappers")
-    text = F.coalesce(extract("html", F.coalesce("outline", F.lit("[[],{}]")), "template"), F.lit(""))
-    texts = hosted.join(wrappers, "host", "left").select("page_id", "url", text.alias("text"))
+    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([Page(h, marks).main_text(frozenset(() if t is None else map(int, t))) for h, t in zip(html, template, strict=True)])
+
+    group = ["host", "layout"]
+    hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host")).withColumn("layout", layout("html"))
+    # The pages with the smallest hashes in a few classes of hashes, so that a large host is neither sorted nor gathered.
+    number = F.xxhash64("html")
+    slots = hosted.where("html != ''").groupBy(*group, F.pmod(number, F.lit(OUTLINES)).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"), F.min_by("html", number).alias("html"))
+    outlines = slots.groupBy(*group).agg(F.sum("_n").alias("_n"), F.collect_list("html").alias("outlines")).where(F.col("_n") > LEAST_PAGES)
+    outlines = stored(outlines.select(*group, "outlines"), "outlines")
+    keys = hosted.join(outlines, group).select(*group, F.explode(compare("html", "outlines")).alias("key"))
+    counts = stored(keys.groupBy(*group, "key").agg(F.count(F.lit(1)).alias("_same")), "returning-texts")
+    compared = counts.where("key = 0").select(*group, F.col("_same").alias("_pages"))
+    constant = counts.where("key != 0").join(compared, group).where((F.col("_same") >= LEAST_PAGES) & (F.col("_same") >= CONSTANT * F.col("_pages")))
+    templates = stored(constant.groupBy(*group).agg(F.sort_array(F.collect_list("key")).alias("template")), "templates")
+    texts = hosted.join(templates, group, "left").select("page_id", "url", extract("html", "template").alias("text"))
     return texts.select("*", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -165,10 +165,15 @@ class Page:
         return out
 
     def main_text(self, template: frozenset[int]) -> str:
-        """The blocks that are neither template nor in a part that is never the article."""
-        region = any(self.in_region)
-        blocks = zip(self.keys() if template else [0] * len(self.blocks), self.blocks, strict=True)
-        return "\n".join(text for key, (node, text) in blocks if key not in template and (not region or self.in_region[node]))
+        """The blocks of the article.
+
+        If the page itself marks its article, that is what the element holds; else it is all
+        but the template. Parts that are never the article are left out in both cases.
+        """
+        if any(self.in_region):
+            return "\n".join(text for node, text in self.blocks if self.in_region[node])
+        keys = self.keys() if template else self.blocks
+        return "\n".join(text for key, (_, text) in zip(keys, self.blocks, strict=True) if key not in template)
 
 
 def layout_of(html: str) -> int:

@@ -46,6 +46,11 @@ def test_copies_and_single_pages_keep_their_text(spark):
     assert texts(spark, rows) == {i: "Some text\nthat is on every copy" if i < 21 else "" for i, *_ in rows}
 
 
+def test_a_marked_article_keeps_texts_that_return(spark):
+    rows = [(i, f"http://c.example/{i}", f"<p>Top</p><article><h1>Weather</h1><p>Day {i}</p></article><p>End {i}</p>") for i in range(5)]
+    assert texts(spark, rows) == {i: f"Weather\nDay {i}" for i in range(5)}
+
+
 @pytest.mark.parametrize("html,text", [
     ("<p data-q=it's>one</p><p>two's</p>", "one\ntwo's"), ('<p title="a > b">x &amp; y</p><!-- <p>no</p> -->', "x & y"), ("a<br>b <i>c</i>d<p>e", "a b cd\ne"),
     ("<table><tr><td>1<td>2<tr><td>3</table>", "1\n2\n3"), ("x < y and <3", "x < y and <3"), ("<p>cut off <a href='", "cut off"), ("<script>'</p>'</script><p>s</p></div></b>", "s"),

@@ -105,7 +105,9 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = Window.partitionBy("doc_id", "digest").orderBy(F.lit(0))
     arrived = spark.read.schema(arrivals.schema).parquet(f"{folder}/arrivals").select("doc_id", "digest")
     numbered = arrived.withColumn("_repeat", F.row_number().over(same))
-    found = stored(numbered.join(latest_state(spark, folder).drop("place"), "digest"), "exact-groups")
+    # Written before the join, so that the copies of one text can be dealt to several tasks.
+    state = stored(latest_state(spark, folder).drop("place"), "exact-state")
+    found = stored(numbered.join(state, "digest"), "exact-groups")
 
     clashes = stored(different_texts(docs, found, id_col, text_col, digest), "digest-clashes")
     if not clashes.isEmpty():

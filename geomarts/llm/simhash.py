@@ -196,8 +196,10 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: st
     links = stored(near_links(distinct.select("bits"), radius).distinct(), "fingerprint-links")
     groups = connected_components(links).select(F.col("user_id").alias("bits"), F.col("component_id").alias("_group"))
     grouped = distinct.join(groups, "bits", "left").withColumn("_group", F.coalesce("_group", "bits"))
-    names = grouped.groupBy("_group").agg(F.min("least").alias("component_id"))
-    return marked.join(grouped.join(names, "_group").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    # Written before they are joined, so that the rows of a very large group can be dealt to several tasks.
+    names = stored(grouped.groupBy("_group").agg(F.min("least").alias("component_id")), "fingerprint-group-names")
+    named = stored(grouped.join(names, "_group").select("bits", "component_id"), "fingerprint-names")
+    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geomarts.operators import events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
+from geomarts.sources.events import in_date_range
 from geomarts.sources.parts import read_parts, write_parts
 
 LAYER_COLUMNS = [
@@ -50,9 +49,7 @@ def write_geo_events(spark: SparkSession, data_dir: str, path: str, first_date=N
 
 def read_geo_events(spark: SparkSession, path: str, first_date=None, last_date=None) -> DataFrame:
     """The layer at ``path``, with ``distance_km``; empty if it was never written."""
-    layer = read_parts(spark, path, LAYER_SCHEMA, "date")
-    in_range = [F.col("date") >= F.lit(first_date)] * (first_date is not None) + [F.col("date") <= F.lit(last_date)] * (last_date is not None)
-    return reduce(DataFrame.where, in_range, layer)
+    return in_date_range(read_parts(spark, path, LAYER_SCHEMA, "date"), first_date, last_date)
 
 
 def geo_events_layer(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomarts.operators import activity as act
 from geomarts.operators import events as ev
+from geomarts.operators import reach
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
+from geomarts.sources.events import in_date_range
+from geomarts.sources.parts import read_parts, write_parts
 
 
 def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +152,22 @@ def zone_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by zone and month of their first message, and how many are active in each later month."""
     last = common.latest_date(spark, data_dir)
     return act.retention_cohorts(_msgs(spark, data_dir, require_sender=True), f"{last:%Y-%m}" if last else "0001-01")
+
+
+def write_reach_sketches(spark: SparkSession, data_dir: str, path: str, first_date=None, last_date=None) -> None:
+    """Summarise the senders of each zone and day of the log, or of a range of dates only.
+
+    Each date is a part of the stored table, so a new or corrected day replaces its own
+    summaries and no others.
+    """
+    raw = common.events(spark, data_dir, first_date, last_date)
+    sketches = reach.daily_sketches(nearest_zone(ev.message_points(raw, require_sender=True), common.zones(spark, data_dir)))
+    stored = in_date_range(read_parts(spark, path, reach.SKETCH_SCHEMA, "date"), first_date, last_date)
+    write_parts(sketches, raw.select("date").union(stored.select("date")), path, "date", time.time_ns())
+
+
+def zone_reach_sketches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct senders per zone over every span of months, from the stored daily summaries alone."""
+    path = path or common.output_path(spark, data_dir, "zone_reach")
+    write_reach_sketches(spark, data_dir, path)
+    return reach.monthly_reach(read_parts(spark, path, reach.SKETCH_SCHEMA, "date"))

@@ -51,7 +51,11 @@ def read_social_events(
     partitions; over a single file the filter is pushed to the Parquet reader
     and skips row groups by their statistics.
     """
-    df = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    return in_date_range(spark.read.schema(EVENT_SCHEMA).parquet(path), first_date, last_date)
+
+
+def in_date_range(df: DataFrame, first_date=None, last_date=None) -> DataFrame:
+    """The rows of ``df`` whose ``date`` lies between two dates (inclusive, either may be None)."""
     lo, hi = _as_date(first_date), _as_date(last_date)
     if lo is not None:
         df = df.where(F.col("date") >= F.lit(lo))

@@ -25,6 +25,8 @@ WINDOW, STEP = 32, 16
 KNOWN, EMBEDDING, STATE = 2048, 4, 8
 #: Most labelled texts from which the network learns, not toxic and toxic, and passes over them.
 MOST_TEXTS, EPOCHS = (2400, 800), 16
+#: Characters of the longest text to learn from, so that the training texts have a size bound. Every text is scored whole.
+LONGEST_TEXT = 200_000
 #: Passes before which each text's highest window is chosen anew.
 CHOOSE = (3, 6, 10)
 #: Characters of text that are scored together.
@@ -240,12 +242,13 @@ def learned_network(docs: DataFrame, labels: DataFrame, most_texts: tuple[int, i
     """A network trained on labelled documents that are not held out.
 
     It learns from at most ``most_texts`` that are not toxic and toxic: those with the
-    smallest hashes of their ids, so reruns learn the same. Only these few ids are
-    chosen first and sent to where the texts are.
+    smallest hashes of their ids, so reruns learn the same, but for texts longer than
+    ``LONGEST_TEXT``. Only these few ids are chosen first and sent to where the texts are.
     """
     usable = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic", F.xxhash64("doc_id").alias("_at"))
     chosen = [usable.where(F.col("toxic") == label).orderBy("_at", "doc_id").limit(most) for label, most in enumerate(most_texts)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("_at", "text", "toxic").collect()
+    short = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_TEXT)
+    sample = short.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("_at", "text", "toxic").collect()
     sample.sort(key=lambda row: (row["_at"], row["text"] or ""))
     network = Network()
     if sample:

@@ -189,7 +189,7 @@ class Network:
             weights[1:, 0] = np.clip(np.log((toxic[best] + 1) / (clean[best] + 1) * good / bad), -4, 4)
             self.weights[name] = weights
 
-    def learn(self, texts: list[str], labels: np.ndarray, rate: float = 0.02) -> None:
+    def learn(self, texts: list[str], labels: np.ndarray, rate: float = 0.01) -> None:
         """Adam over the highest window of each text, chosen anew in each pass."""
         vocabulary = Vocabulary(texts)
         self.start_from(vocabulary, labels)

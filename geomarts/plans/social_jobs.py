@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geomarts.operators import channels
 from geomarts.operators import events as ev
 from geomarts.operators import mobility as mob
 from geomarts.operators import social as soc
@@ -194,3 +195,8 @@ def backtest(raw: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float
 def channel_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` channels most subscribed among their contacts and not yet their own."""
     return soc.channel_recommendations(common.events(spark, data_dir), k)
+
+
+def similar_channels(spark: SparkSession, data_dir: str, min_similarity: float = 0.2) -> DataFrame:
+    """Pairs of channels with largely the same subscribers, to merge or to promote one in the other."""
+    return channels.similar_channels(common.events(spark, data_dir), min_similarity)

@@ -95,3 +95,12 @@ known AS (
 SELECT zone_id, count(*) FILTER (WHERE rec) AS recommended, count(*) FILTER (WHERE rec AND wrote) AS recommended_contacted,
        count(*) FILTER (WHERE NOT rec) AS others, count(*) FILTER (WHERE NOT rec AND wrote) AS others_contacted
 FROM known GROUP BY zone_id"""
+
+SIMILAR_CHANNELS_SQL = f"""WITH {RAW},
+subs AS MATERIALIZED (SELECT DISTINCT subscription_channel AS c, subscriber AS u FROM raw
+  WHERE event_type = 'subscription' AND subscriber IS NOT NULL AND subscription_channel IS NOT NULL),
+sizes AS (SELECT c, count(*) AS n FROM subs GROUP BY c),
+shared AS (SELECT a.c AS l, b.c AS r, count(*) AS k FROM subs a JOIN subs b ON a.u = b.u AND a.c < b.c GROUP BY a.c, b.c)
+SELECT l AS channel_left, r AS channel_right, a.n AS subscribers_left, b.n AS subscribers_right, k AS common_subscribers, k / (a.n + b.n - k) AS similarity
+FROM shared JOIN sizes a ON a.c = l JOIN sizes b ON b.c = r
+WHERE k / (a.n + b.n - k) >= 0.2"""

@@ -38,3 +38,13 @@ def events(spark: SparkSession, rows, partitions: int = 2) -> DataFrame:
 def zones(spark: SparkSession, rows) -> DataFrame:
     """Zone dimension rows: (zone_id, city, lat, lng, timezone)."""
     return spark.createDataFrame(rows, "zone_id int, city string, lat double, lng double, timezone string")
+
+
+def folder(spark: SparkSession, path: str, zone_rows, rows) -> str:
+    """A data folder with these events and the city files of these zones."""
+    events(spark, rows, 1).write.parquet(f"{path}/social_events.parquet")
+    centres = [(z, city, str(lat).replace(".", ","), str(lng)) for z, city, lat, lng, _ in zone_rows]
+    spark.createDataFrame(centres, "id int, city string, lat string, lng string").write.parquet(f"{path}/city_centres.parquet")
+    clocks = [(city, zone) for _, city, _, _, zone in zone_rows if zone]
+    spark.createDataFrame(clocks, "city string, timezone string").write.parquet(f"{path}/city_time_zones.parquet")
+    return path

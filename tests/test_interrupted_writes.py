@@ -115,17 +115,9 @@ def test_user_mart_after_a_stop_and_one_message_from_two_senders(spark, scratch,
     assert cities() == want
 
 
-def _folder(spark, path, rows):
-    """A data folder with these events and the zones' city files."""
-    b.events(spark, rows, 1).write.parquet(f"{path}/social_events.parquet")
-    spark.createDataFrame([(z, c, str(lat), str(lng)) for z, c, lat, lng, _ in ZONES], "id int, city string, lat string, lng string").write.parquet(f"{path}/city_centres.parquet")
-    spark.createDataFrame([(c, tz) for _, c, _, _, tz in ZONES], "city string, timezone string").write.parquet(f"{path}/city_time_zones.parquet")
-    return path
-
-
 def test_a_stopped_layer_write_leaves_the_old_dates(spark, scratch, monkeypatch):
-    old = _folder(spark, f"{scratch}/old", [b.msg(1, 7, 10.0, 10.0, "2024-01-01"), b.msg(2, 7, 10.0, 10.0, "2024-01-02")])
-    new = _folder(spark, f"{scratch}/new", [b.msg(1, 8, -10.0, 10.0, "2024-01-01"), b.msg(3, 8, -10.0, 10.0, "2024-01-03")])
+    old = b.folder(spark, f"{scratch}/old", ZONES, [b.msg(1, 7, 10.0, 10.0, "2024-01-01"), b.msg(2, 7, 10.0, 10.0, "2024-01-02")])
+    new = b.folder(spark, f"{scratch}/new", ZONES, [b.msg(1, 8, -10.0, 10.0, "2024-01-01"), b.msg(3, 8, -10.0, 10.0, "2024-01-03")])
     path = f"{scratch}/layer"
     layer_jobs.write_geo_events(spark, old, path)
     before = _rows(layer_jobs.read_geo_events(spark, path))
@@ -144,7 +136,7 @@ def test_a_stopped_layer_write_leaves_the_old_dates(spark, scratch, monkeypatch)
 
 
 def test_a_log_without_located_rows_gives_empty_tables(spark, scratch):
-    data = _folder(spark, f"{scratch}/data", [b.msg(1, 7, None, None, "2024-01-01"), b.subscription(7, 1, 5.0, None, "2024-01-01")])
+    data = b.folder(spark, f"{scratch}/data", ZONES, [b.msg(1, 7, None, None, "2024-01-01"), b.subscription(7, 1, 5.0, None, "2024-01-01")])
     assert layer_jobs.geo_events_layer(spark, data).count() == 0
     assert layer_jobs.geo_events_date_rerun(spark, data).count() == 0
     assert streaming_jobs.streaming_geotag_events(spark, data).count() == 0

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geomarts.functions.geo import haversine_km, unit_vector_km
 from geomarts.sources.layout import ensure_checkpoint_dir

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.operators.social import direct_messages
-from geomarts.sources.layout import checkpointed
+from geomarts.sources.layout import checkpointed, stored
 
 
 def contact_arcs(events: DataFrame) -> DataFrame:
@@ -31,19 +31,22 @@ def contact_cores(arcs: DataFrame) -> DataFrame:
 
     ``arcs`` is what :func:`contact_arcs` returns. Columns: ``user_id, contacts, core_number``.
     """
-    arcs = checkpointed(arcs)
-    contacts = checkpointed(arcs.groupBy("v").agg(F.count(F.lit(1)).alias("contacts")))
-    cores = contacts.select("v", F.col("contacts").alias("core"))
+    arcs = stored(arcs)
+    contacts = stored(arcs.groupBy("v").agg(F.count(F.lit(1)).alias("contacts")))
+    arcs = stored(arcs.join(contacts, "v"))
+    cores, total = contacts.select("v", F.col("contacts").alias("core")), None
     falling = Window.partitionBy("v").orderBy(F.col("_value").desc())
-    changed = True
-    while changed:
+    while True:
+        left = cores.agg(F.sum("core")).first()[0]
+        if left == total:
+            break
+        total = left
         theirs = cores.select(F.col("v").alias("w"), F.col("core").alias("_value"))
-        # What a contact has beyond the user's own value changes nothing.
-        values = arcs.join(theirs, "w").join(cores, "v").groupBy("v", "core", F.least("_value", "core").alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-        reached = values.withColumn("_k", F.least("_value", F.sum("_n").over(falling)))
-        found = checkpointed(reached.groupBy("v", "core").agg(F.max("_k").alias("_new")))
-        changed = not found.where("_new < core").isEmpty()
-        cores = found.select("v", F.col("_new").alias("core"))
+        # What a contact has beyond the user's number of contacts changes nothing.
+        value = F.least("_value", "contacts").alias("_value")
+        values = arcs.join(theirs.hint("merge"), "w").groupBy("v", value).agg(F.count(F.lit(1)).alias("_n"))
+        reached = values.select("v", F.least("_value", F.sum("_n").over(falling)).alias("_k"))
+        cores = stored(reached.groupBy("v").agg(F.max("_k").alias("core")))
     return contacts.join(cores, "v").select(F.col("v").cast("string").alias("user_id"), "contacts", F.col("core").cast("int").alias("core_number"))
 
 

@@ -70,3 +70,9 @@ def test_a_log_without_direct_messages(spark):
     none = log(spark, [(1, None), (2, 2)])
     arcs = graph.contact_arcs(none)
     assert graph.contact_cores(arcs).count() == graph.contact_triangles(arcs).count() == graph.contact_rank(none).count() == 0
+
+
+def test_cores_of_a_long_chain_take_many_rounds(spark):
+    """The ends of the chain decide what its middle is, one step a round."""
+    arcs = graph.contact_arcs(log(spark, [(i, i + 1) for i in range(70)]))
+    assert {r.core_number for r in graph.contact_cores(arcs).collect()} == {1}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km, unit_vector_km
-from geomarts.sources.layout import ensure_checkpoint_dir
+from geomarts.sources.layout import stored
 
 # A cube's own place and one of every two opposite neighbours.
 NEIGHBOUR_OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1) if (a, b, c) >= (0, 0, 0)]
@@ -114,7 +114,7 @@ def _salt_hot_cells(left: DataFrame, right: DataFrame, keys: list[str], hot_user
     stay a table, however many there are.
     """
     counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_users)
-    table = counts.select(*keys, F.ceil(F.col("_n") / hot_users).cast("int").alias("_salts")).checkpoint()
+    table = stored(counts.select(*keys, F.ceil(F.col("_n") / hot_users).cast("int").alias("_salts")))
     left = left.join(table, keys, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_a.user_id"), F.col("_salts")))
     ).drop("_salts")
@@ -258,8 +258,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has ``src, dst`` (bigint). Each round every vertex takes the
     smallest label among itself and its neighbours, then jumps to its label's
     label (pointer doubling), which shortens long chains. Rounds go on until no
-    label changes, which ends because labels only fall. Each round's labels are written with ``checkpoint()`` to the
-    session's checkpoint directory, so lineage stays short and a lost executor
+    label changes, which ends because labels only fall. Each round's labels are written to the
+    session's work folder, so plans stay small and a lost executor
     recomputes one round at most. A vertex of very high degree is a hot join
     key; the neighbour minimum is a partial aggregate, and adaptive execution
     splits the skewed join partition.
@@ -267,28 +267,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``user_id, component_id, component_size``, ``component_id`` being the
     smallest vertex id of the component.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    und = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    und = stored(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     links = und.where(F.col("a") != F.col("b"))
-    arcs = links.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
-        links.select(F.col("b").alias("v"), F.col("a").alias("w"))
-    ).checkpoint()
-    labels = (
-        und.select(F.col("a").alias("v")).unionByName(und.select(F.col("b").alias("v"))).distinct()
-        .withColumn("label", F.col("v"))
-        .checkpoint()
-    )
+    arcs = stored(links.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(links.select(F.col("b").alias("v"), F.col("a").alias("w"))))
+    vertices = und.select(F.col("a").alias("v")).unionByName(und.select(F.col("b").alias("v"))).distinct()
+    labels = stored(vertices.withColumn("label", F.col("v")))
     changed = True
     while changed:
         nbr = arcs.join(labels, "v").groupBy(F.col("w").alias("v")).agg(F.min("label").alias("nbr"))
         step = labels.join(nbr, "v", "left").select("v", F.least("label", F.coalesce("nbr", "label")).alias("label"))
         hop = step.select(F.col("v").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        new = jumped.checkpoint()
+        new = stored(jumped)
         changed = not new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).isEmpty()
         labels = new
     # Both sides of this join are written rows, so adaptive execution can split a giant component.
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
+    sizes = stored(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, "label").select(
         F.col("v").alias("user_id"), F.col("label").alias("component_id"), "component_size"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import builders as b
 from geomarts.operators import proximity
 from geomarts.operators.events import geotagged_messages, unlocated_events
 from geomarts.operators.last_known import with_last_positions
+from geomarts.operators.social import connected_components
 from geomarts.plans.social_jobs import backtest
 
 ZONES = [(1, "A", 0.0, 0.0, "UTC"), (2, "B", 0.0, 1.0, None)]
@@ -67,6 +69,17 @@ def test_a_crowd_at_one_point_is_cheap(spark):
     assert sorted((r.left, r.right) for r in proximity.near_groups(groups, 1.0).collect()) == [(0, 1), (0, 2), (1, 2)]
 
 
+def test_estimated_sizes_do_not_grow_with_the_rounds(spark):
+    """Else planning a long chain of places takes longer than the work on it."""
+    places = np.random.default_rng(4).permutation(200)
+    chain = spark.createDataFrame([(int(a), int(b)) for a, b in zip(places, places[1:])], "src long, dst long")
+    found = connected_components(chain)
+    assert {(r.component_id, r.component_size) for r in found.collect()} == {(0, 200)}
+    found.createOrReplaceTempView("chained_places")
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", spark.sql("EXPLAIN COST SELECT * FROM chained_places").first()[0])
+    assert sizes and not any("E+" in size for size in sizes)
+
+
 @pytest.mark.parametrize("radius", [0.5, 3.0])
 def test_near_groups_equal_a_search_over_all_pairs(spark, radius):
     rng = np.random.default_rng(7)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km, unit_vector_km
+from geomarts.operators.partitioning import spread
 from geomarts.sources.layout import stored
 
 # A cube's own place and one of every two opposite neighbours.
@@ -288,20 +289,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def channel_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
+def channel_recommendations(events: DataFrame, k: int = 10, hubs: int = 20) -> DataFrame:
     """For each user the ``k`` channels that most of their contacts subscribe to and they don't.
 
     Contacts exchanged a direct message; ties go to the lower channel id. Columns:
     ``user_id, rank, subscription_channel, contacts``.
+
+    A few accounts have both very many contacts and very many channels, and listing all
+    these channels for all these contacts is most of the work. For ``hubs`` such accounts (30 at most)
+    a user and a channel only note, in one bit each, which of them they know. Users who know the
+    same hubs share one ranking of the hubs' channels. Of it a user needs the first ``k`` and
+    one more for each own channel; every other channel comes from contacts who are no hubs.
     """
-    subs = events.where(
+    subs = stored(events.where(
         (F.col("event_type") == "subscription")
         & F.col("event.user").isNotNull()
         & F.col("event.subscription_channel").isNotNull()
-    ).select(F.col("event.user").alias("user_id"), F.col("event.subscription_channel").alias("subscription_channel")).distinct()
-    contacts = contact_edges(events).where(F.col("u1") != F.col("u2"))
-    found = contacts.join(subs.withColumnRenamed("user_id", "u2"), "u2").groupBy(F.col("u1").alias("user_id"), "subscription_channel")
-    fresh = found.agg(F.count(F.lit(1)).alias("contacts")).join(subs, ["user_id", "subscription_channel"], "left_anti")
+    ).select(F.col("event.user").alias("user_id"), F.col("event.subscription_channel").alias("subscription_channel")).distinct())
+    contacts = stored(contact_edges(events).where(F.col("u1") != F.col("u2")))
+    own = subs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_own"))
+    load = contacts.groupBy(F.col("u2").alias("user_id")).agg(F.count(F.lit(1)).alias("_contacts")).join(own, "user_id")
+    largest = load.orderBy((F.col("_contacts") * F.col("_own")).desc(), "user_id").limit(hubs).collect()
+    bits = events.sparkSession.createDataFrame([(r["user_id"], 1 << i) for i, r in enumerate(largest)], "u2 string, _bit int")
+
+    known = contacts.join(F.broadcast(bits), "u2").groupBy(F.col("u1").alias("user_id")).agg(F.bit_or("_bit").alias("_known"))
+    known = stored(known.join(own, "user_id", "left"))
+    taken = subs.withColumnRenamed("user_id", "u2").join(F.broadcast(bits), "u2").groupBy("subscription_channel").agg(F.bit_or("_bit").alias("_taken"))
+    taken = stored(taken)
+    in_both = F.bit_count(F.coalesce(F.col("_known"), F.lit(0)).bitwiseAND(F.coalesce(F.col("_taken"), F.lit(0)))).alias("_hubs")
+
+    sets = known.groupBy("_known").agg((F.max(F.coalesce("_own", F.lit(0))) + k).alias("_needed"))
+    of_hubs = spread(stored(sets), "_known").crossJoin(taken).select("_known", "_needed", "subscription_channel", in_both).where("_hubs > 0")
+    order = Window.partitionBy("_known").orderBy(F.col("_hubs").desc(), "subscription_channel")
+    of_hubs = of_hubs.withColumn("_place", F.row_number().over(order)).where("_place <= _needed").drop("_needed")
+    places = F.explode(F.sequence(F.lit(1), (F.coalesce("_own", F.lit(0)) + k).cast("int"))).alias("_place")
+    first = known.select("user_id", "_known", places).join(of_hubs, ["_known", "_place"]).select("user_id", "subscription_channel", "_hubs", F.lit(0).alias("_others"), F.lit(False).alias("_mine"))
+
+    others = contacts.join(F.broadcast(bits), "u2", "left_anti").join(known.select(F.col("user_id").alias("u1"), "_known"), "u1", "left")
+    theirs = subs.withColumnRenamed("user_id", "u2").join(taken, "subscription_channel", "left")
+    listed = others.join(theirs, "u2").select("u1", "subscription_channel", in_both, F.lit(1), F.lit(False))
+    mine = subs.select("user_id", "subscription_channel", F.lit(0), F.lit(0), F.lit(True))
+    found = first.union(listed).union(mine).groupBy("user_id", "subscription_channel")
+    fresh = found.agg((F.sum("_others") + F.max("_hubs")).alias("contacts"), F.bool_or("_mine").alias("_mine")).where("NOT _mine")
     best = Window.partitionBy("user_id").orderBy(F.col("contacts").desc(), "subscription_channel")
     ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", "subscription_channel", "contacts")

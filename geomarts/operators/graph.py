@@ -84,16 +84,17 @@ def contact_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e
     """
     sent = direct_messages(events).select(F.col("event.message_from").alias("v"), F.col("event.message_to").alias("w")).where("v != w")
     arcs = sent.distinct()
-    arcs = checkpointed(arcs.join(arcs.groupBy("v").agg(F.count(F.lit(1)).alias("_out")), "v"))
+    arcs = stored(arcs.join(arcs.groupBy("v").agg(F.count(F.lit(1)).alias("_out")), "v"))
     writers = arcs.select("v", F.lit(True).alias("writes")).distinct()
-    users = checkpointed(arcs.select("v").union(arcs.select("w")).distinct().join(writers, "v", "left"))
-    n = users.count()
-    scores, silent, change = users.select("v", "writes", F.lit(1.0 / max(n, 1)).alias("score")), None, 1.0
+    users = stored(arcs.select("v").union(arcs.select("w")).distinct().join(writers, "v", "left"))
+    n, silent = users.agg(F.count(F.lit(1)), F.count_if(F.col("writes").isNull())).first()
+    scores, silent, change = users.select("v", "writes", F.lit(1.0 / max(n, 1)).alias("score")), silent / max(n, 1), 1.0
+    unheard = F.coalesce(F.sum(F.when(F.col("writes").isNull(), F.col("score"))), F.lit(0.0))
     while n and change > tolerance:
-        silent = scores.where("writes IS NULL").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-        passed = arcs.join(scores.select("v", "score"), "v").groupBy(F.col("w").alias("v")).agg(F.sum(F.col("score") / F.col("_out")).alias("_got"))
+        # Merge joins: broadcasting all scores would send them through the driver in every round.
+        passed = arcs.join(scores.select("v", "score").hint("merge"), "v").groupBy(F.col("w").alias("v")).agg(F.sum(F.col("score") / F.col("_out")).alias("_got"))
         score = (1 - damping) / n + damping * (F.coalesce("_got", F.lit(0.0)) + silent / n)
-        after = checkpointed(scores.join(passed, "v", "left").select("v", "writes", score.alias("score"), F.abs(score / F.col("score") - 1).alias("_change")))
-        change = after.agg(F.max("_change")).first()[0]
+        after = stored(scores.join(passed.hint("merge"), "v", "left").select("v", "writes", score.alias("score"), F.abs(score / F.col("score") - 1).alias("_change")))
+        silent, change = after.agg(unheard, F.max("_change")).first()
         scores = after.drop("_change")
     return scores.select(F.col("v").cast("string").alias("user_id"), "score")

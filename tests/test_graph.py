@@ -76,3 +76,10 @@ def test_cores_of_a_long_chain_take_many_rounds(spark):
     """The ends of the chain decide what its middle is, one step a round."""
     arcs = graph.contact_arcs(log(spark, [(i, i + 1) for i in range(70)]))
     assert {r.core_number for r in graph.contact_cores(arcs).collect()} == {1}
+
+
+def test_ranks_that_settle_slowly(spark):
+    """Users 1 and 2 hand their scores to and fro, for some forty rounds."""
+    found = {r.user_id: r.score for r in graph.contact_rank(log(spark, [(1, 2), (2, 1), (3, 1)]), tolerance=1e-3).collect()}
+    first = (0.05 + 0.85 * 0.05 + 0.85 * 0.05) / (1 - 0.85**2)
+    assert found == {"1": pytest.approx(first, rel=1e-2), "2": pytest.approx(0.05 + 0.85 * first, rel=1e-2), "3": pytest.approx(0.05)}

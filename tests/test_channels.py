@@ -45,3 +45,11 @@ def test_recommended_channels_with_accounts_that_everybody_knows(spark, hubs):
     rows += [b.msg(None, u, None, None, "2024-01-01", to=v) for u, v in written] + [b.msg(None, 1, None, None, "2024-01-01", to=1)]
     found = channel_recommendations(b.events(spark, rows), 4, hubs).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_long_lists_are_fetched_for_counted_pairs_only(spark):
+    """Users of many channels are listed by channel; pairs still being counted must not carry these lists."""
+    rows = [b.subscription(u, c, None, None, "2024-01-01") for c in range(5) for u in range(c, c + 4)]
+    similar_channels(b.events(spark, rows), many_channels=2).createOrReplaceTempView("alike")
+    plan = spark.sql("EXPLAIN SELECT * FROM alike").first()[0]
+    assert "busy_users" in plan and "Aggregate" not in plan

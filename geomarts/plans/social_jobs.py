@@ -13,7 +13,7 @@ from geomarts.operators import mobility as mob
 from geomarts.operators import social as soc
 from geomarts.plans import common
 from geomarts.sources.events import narrow_events
-from geomarts.sources.layout import checkpointed
+from geomarts.sources.layout import checkpointed, stored
 
 MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
@@ -76,7 +76,7 @@ def recommend(raw: DataFrame, zones: DataFrame, radius_km: float = 1.0, same_zon
 def recommend_from(raw: DataFrame, locations: DataFrame, radius_km: float = 1.0, same_zone: bool = True) -> DataFrame:
     """As :func:`recommend`, from users' last locations already computed."""
     pairs = soc.recommendation_candidates(locations, checkpointed(soc.user_channels(raw)), radius_km, same_zone)
-    return soc.exclude_contacts(pairs, soc.contact_edges(raw))
+    return soc.exclude_contacts(pairs, soc.nearby_contacts(soc.contact_edges(raw), locations, radius_km))
 
 
 def recommended_pairs(
@@ -142,10 +142,8 @@ def recommendations_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: recommended pairs and distinct users in them."""
-    pairs = recommended_pairs(spark, data_dir)
-    users = _both_sides(pairs).groupBy("zone_id").agg(F.count_distinct("user_id").alias("users"))
-    counts = pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("pairs"))
-    return counts.join(users, "zone_id").select("zone_id", "pairs", "users")
+    users = _both_sides(recommended_pairs(spark, data_dir)).groupBy("zone_id", "user_id").agg(F.count(F.lit(1)).alias("partners"))
+    return users.groupBy("zone_id").agg((F.sum("partners") / 2).cast("bigint").alias("pairs"), F.count(F.lit(1)).alias("users"))
 
 
 def nearest_recommendations_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -179,9 +177,11 @@ def backtest(raw: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float
     contacted pairs exchanged a direct message after the cutoff.
     """
     past, later = raw.where(F.col("date") <= F.lit(cutoff)), raw.where(F.col("date") > F.lit(cutoff))
-    near = soc.nearby_pairs(last_locations(past, zones), radius_km).select("user_left", "user_right", "zone_id")
-    candidates = soc.with_shared_channels(soc.exclude_contacts(near, soc.contact_edges(past)), checkpointed(soc.user_channels(past)))
-    wrote = soc.contact_edges(later).select(F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(True).alias("_wrote"))
+    locations = last_locations(past, zones)
+    users = stored(locations.join(soc.user_channels(past).select("user_id", "channels"), "user_id", "left"))
+    near = soc.with_shared_channels(soc.nearby_pairs(users, radius_km, carry=["channels"]))
+    candidates = soc.exclude_contacts(near, soc.nearby_contacts(soc.contact_edges(past), locations, radius_km))
+    wrote = soc.nearby_contacts(soc.contact_edges(later), locations, radius_km).select(F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(True).alias("_wrote"))
     known = candidates.join(wrote, ["user_left", "user_right"], "left")
     shared, contacted = F.col("shared_channels") > 0, F.col("_wrote").isNotNull()
     return known.groupBy("zone_id").agg(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import builders as b
-from geomarts.operators import proximity
+from geomarts.operators import proximity, social
 from geomarts.operators.events import geotagged_messages, unlocated_events
 from geomarts.operators.last_known import with_last_positions
 from geomarts.operators.social import connected_components
@@ -136,3 +136,16 @@ def test_later_rows_never_change_who_is_recommended(spark):
     after = backtest(b.events(spark, past + later), zones, cutoff).collect()
     # Pairs 1-2 and 2-3 share a channel; 1-4, 2-4 and 3-4 don't; 1-3 already wrote to each other.
     assert [tuple(r) for r in before] == [(1, 2, 0, 3, 0)] and [tuple(r) for r in after] == [(1, 2, 1, 3, 1)]
+
+
+def test_nearby_cubes_are_left_out_only_if_out_of_reach(spark):
+    rng = np.random.default_rng(2)
+    users = {str(i): (55 + 0.03 * rng.random(), 37 + 0.05 * rng.random()) for i in range(300)}
+    cells = social._cells(spark.createDataFrame([(u, *p) for u, p in users.items()], "user_id string, lat double, lon double"), 1.0).collect()
+    cube = {r.user_id: (r._cx, r._cy, r._cz) for r in cells}
+    steps = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
+    probes = [(r.user_id, r._at, *(n + d for n, d in zip(cube[r.user_id], step))) for r in cells for step in steps]
+    frame = spark.createDataFrame(probes, "user_id string, _at array<double>, _kx long, _ky long, _kz long")
+    kept = {(r.user_id, (r._kx, r._ky, r._kz)) for r in frame.where(social._in_reach(1.0)).collect()}
+    assert {(u, cube[v]) for u in users for v in users if km(users[u], users[v]) <= 1.0} <= kept
+    assert len(kept) < len(probes) / 2

@@ -14,7 +14,7 @@ from geomarts.operators import proximity, social
 from geomarts.operators.events import geotagged_messages, unlocated_events
 from geomarts.operators.last_known import with_last_positions
 from geomarts.operators.social import connected_components
-from geomarts.plans.social_jobs import backtest
+from geomarts.plans.social_jobs import backtest, recommend
 
 ZONES = [(1, "A", 0.0, 0.0, "UTC"), (2, "B", 0.0, 1.0, None)]
 
@@ -149,3 +149,13 @@ def test_nearby_cubes_are_left_out_only_if_out_of_reach(spark):
     kept = {(r.user_id, (r._kx, r._ky, r._kz)) for r in frame.where(social._in_reach(1.0)).collect()}
     assert {(u, cube[v]) for u in users for v in users if km(users[u], users[v]) <= 1.0} <= kept
     assert len(kept) < len(probes) / 2
+
+
+def test_recommended_pairs_are_not_moved_to_find_contacts(spark):
+    rows = [b.msg(None, u, 0.0, 0.0, "2024-01-01", "2024-01-01 10:00:00", to=v) for u, v in ((1, 2), (2, None), (3, None))]
+    rows += [b.subscription(u, 5, None, None, "2024-01-01") for u in (1, 2, 3)]
+    pairs = recommend(b.events(spark, rows), b.zones(spark, ZONES))
+    assert {(r.user_left, r.user_right) for r in pairs.collect()} == {("1", "3"), ("2", "3")}
+    pairs.createOrReplaceTempView("recommended")
+    plan = spark.sql("EXPLAIN SELECT * FROM recommended").first()[0]
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan)

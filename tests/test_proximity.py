@@ -159,3 +159,11 @@ def test_recommended_pairs_are_not_moved_to_find_contacts(spark):
     pairs.createOrReplaceTempView("recommended")
     plan = spark.sql("EXPLAIN SELECT * FROM recommended").first()[0]
     assert re.search("BroadcastHashJoin .*LeftAnti", plan)
+
+
+def test_contacts_near_each_other(spark):
+    users = {str(i): p for i, p in enumerate(random_points(np.random.default_rng(6), 60))}
+    places = spark.createDataFrame([(u, *p) for u, p in users.items()], "user_id string, lat double, lon double")
+    edges = [(u, v) for u in users for v in users if (int(u) + int(v)) % 3 == 0] + [("1", "unknown")]
+    found = social.nearby_contacts(spark.createDataFrame(edges, "u1 string, u2 string"), places, 1.0).collect()
+    assert {tuple(r) for r in found} == {(u, v) for u, v in edges if u < v and v in users and km(users[u], users[v]) <= 1.0}

@@ -21,6 +21,7 @@ from geomarts.operators import activity, events as ev
 from geomarts.operators.geotag import nearest_zone
 from geomarts.plans import common
 from geomarts.plans.user_jobs import build_user_mart
+from geomarts.sources.layout import stored
 from geomarts.sources.parts import read_parts, write_parts
 
 USER_MART_COLUMNS = ["user_id", "act_city", "act_timezone", "home_city", "travel_count", "travel_array", "local_time"]
@@ -39,7 +40,7 @@ ZONE_MART_SCHEMA = (
 
 
 def _store(tagged: DataFrame, path: str, batch_id, history_batches: list | None) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's geotagged rows; the history without and with them.
+    """Store a batch's geotagged rows; what the batch held before, and the history with the new rows.
 
     ``history_batches`` limits the history to those batch ids (the batches of the
     current plan, so stored batches of another batching are never mixed in).
@@ -51,12 +52,10 @@ def _store(tagged: DataFrame, path: str, batch_id, history_batches: list | None)
     write_parts(rows, spark.range(1).select(F.lit(str(batch_id)).alias("batch")), path, "batch", version)
 
     def history(before: int | None) -> DataFrame:
-        stored = read_parts(spark, path, schema, "batch", before)
-        if history_batches is not None:
-            stored = stored.where(F.col("batch").isin([str(b) for b in history_batches]))
-        return stored
+        rows = read_parts(spark, path, schema, "batch", before)
+        return rows if history_batches is None else rows.where(F.col("batch").isin([str(b) for b in history_batches]))
 
-    return history(version), history(None)
+    return history(version).where(F.col("batch") == str(batch_id)), history(None)
 
 
 def _all_copies(history: DataFrame, messages: DataFrame) -> DataFrame:
@@ -84,11 +83,13 @@ def merge_user_batch(
     users' rows are copied unchanged. Keep the number of buckets the same for a mart.
     """
     tagged = nearest_zone(ev.message_points(batch, require_sender=True), zones)
-    before, history = _store(tagged, f"{state}/messages", batch_id, history_batches)
-    arrived = before.unionByName(history).where(F.col("batch") == str(batch_id))
-    changed = _all_copies(before.unionByName(history), arrived).select("user_id").distinct()
+    replaced, history = _store(tagged, f"{state}/messages", batch_id, history_batches)
+    arrived = replaced.unionByName(history.where(F.col("batch") == str(batch_id)))
+    # Several steps read the changed users and their messages, so both are worked out once and written.
+    changed = stored(_all_copies(history.unionByName(replaced), arrived).select("user_id").distinct())
     theirs = history.join(changed, "user_id", "left_semi")
-    messages = ev.dedupe_messages(_all_copies(history, theirs).drop("batch")).join(changed, "user_id", "left_semi")
+    kept = ev.dedupe_messages(_all_copies(history, theirs)).join(changed, "user_id", "left_semi")
+    messages = stored(kept.drop("batch", "message_from", "distance_km"))
 
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
     touched = changed.select(bucket).distinct()
@@ -120,16 +121,16 @@ def refresh_zone_batch(
     all copies of their ids; a week without events left is emptied.
     """
     tagged = nearest_zone(ev.located_events(batch), zones)
-    before, history = _store(tagged, f"{state}/events", batch_id, history_batches)
-    arrived = before.unionByName(history).where(F.col("batch") == str(batch_id))
-    copies = _all_copies(before.unionByName(history), arrived.where(F.col("event_type") == "message"))
+    replaced, history = _store(tagged, f"{state}/events", batch_id, history_batches)
+    arrived = replaced.unionByName(history.where(F.col("batch") == str(batch_id)))
+    copies = _all_copies(history.unionByName(replaced), arrived.where(F.col("event_type") == "message"))
     periods = [week_label("date", week_year).alias("week"), month_label("date").alias("month")]
     new = arrived.select("date").union(copies.select("date")).distinct().select(*periods).distinct().collect()
-    stored = before.unionByName(history).select("date").distinct().select(*periods).distinct().collect()
+    known = history.unionByName(replaced).select("date").distinct().select(*periods).distinct().collect()
     # A month's totals stand in the rows of all its weeks, and a week's row may carry the totals of either of its months.
     months = {r["month"] for r in new}
-    weeks = {r["week"] for r in new} | {r["week"] for r in stored if r["month"] in months}
-    months |= {r["month"] for r in stored if r["week"] in weeks}
+    weeks = {r["week"] for r in new} | {r["week"] for r in known if r["month"] in months}
+    months |= {r["month"] for r in known if r["week"] in weeks}
     if not weeks:
         return
 

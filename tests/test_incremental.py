@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+import builders as b
 import compare
 from geomarts.plans import common, incremental_jobs as inc
 from geomarts.plans.user_jobs import build_user_mart
@@ -44,3 +47,20 @@ def test_zone_mart_refresh_tracks_full_rebuild(spark, data_root, scratch):
     lo, hi = batches[-1]
     inc.refresh_zone_batch(spark, common.events(spark, d, lo, hi), zones, f"{scratch}/state", mart, len(batches) - 1)
     assert compare.spark_rows(inc.read_zone_mart(spark, mart)) == got
+
+
+@pytest.mark.parametrize("merge,module,build", [(inc.merge_user_batch, inc, "build_user_mart")])
+def test_a_mart_counts_messages_that_are_already_worked_out(spark, scratch, monkeypatch, merge, module, build):
+    """Else each of its aggregates goes through the stored history again."""
+    plans, original = [], getattr(module, build)
+
+    def seen(rows, *args):
+        rows.createOrReplaceTempView("batch_rows")
+        plans.append(spark.sql("EXPLAIN SELECT * FROM batch_rows").first()[0])
+        return original(rows, *args)
+
+    monkeypatch.setattr(module, build, seen)
+    rows = b.events(spark, [b.msg(1, 7, 0.0, 0.0, "2024-01-01"), b.msg(1, 8, 0.0, 0.1, "2024-01-02"), b.reaction(7, 0.0, 0.0, "2024-01-01")])
+    merge(spark, rows, b.zones(spark, [(1, "A", 0.0, 0.0, "UTC")]), f"{scratch}/state", f"{scratch}/mart", 1)
+    assert len(plans) == 1 and "Scan parquet" in plans[0]
+    assert "Join" not in plans[0] and "Window" not in plans[0]

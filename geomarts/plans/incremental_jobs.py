@@ -138,7 +138,9 @@ def refresh_zone_batch(
     scope = history.where(in_scope)
     messages = _all_copies(history, scope.where(F.col("event_type") == "message"))
     events = ev.dedupe_messages(messages).unionByName(scope.where(F.col("event_type") != "message"))
-    out = activity.zone_mart(events.where(in_scope).drop("batch"), week_year).where(F.col("week").isin(sorted(weeks)))
+    # Weeks and months are counted apart, so the events are worked out once and written.
+    counted = stored(events.where(in_scope).select("event_type", "message_from", "zone_id", "date"))
+    out = activity.zone_mart(counted, week_year).where(F.col("week").isin(sorted(weeks)))
     touched = spark.createDataFrame([(w,) for w in sorted(weeks)], "week string")
     write_parts(out.select(*ZONE_MART_COLUMNS), touched, mart, "week", time.time_ns())
 

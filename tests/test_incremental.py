@@ -49,7 +49,7 @@ def test_zone_mart_refresh_tracks_full_rebuild(spark, data_root, scratch):
     assert compare.spark_rows(inc.read_zone_mart(spark, mart)) == got
 
 
-@pytest.mark.parametrize("merge,module,build", [(inc.merge_user_batch, inc, "build_user_mart")])
+@pytest.mark.parametrize("merge,module,build", [(inc.merge_user_batch, inc, "build_user_mart"), (inc.refresh_zone_batch, activity, "zone_mart")])
 def test_a_mart_counts_messages_that_are_already_worked_out(spark, scratch, monkeypatch, merge, module, build):
     """Else each of its aggregates goes through the stored history again."""
     plans, original = [], getattr(module, build)
